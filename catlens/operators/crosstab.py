@@ -58,7 +58,8 @@ def clipped_cells(pairs: DataFrame, max_rows: int = CROSSTAB_AXIS,
     cols = _axis(pairs, "col_value", max_cols)
     grid = rows.crossJoin(F.broadcast(cols))
     kept = (pairs.join(F.broadcast(rows), "row_value", "left_semi")
-            .join(F.broadcast(cols), "col_value", "left_semi"))
+            .join(F.broadcast(cols), "col_value", "left_semi")
+            .select(*CELL_COLUMNS))
     return (grid.join(kept, ["row_value", "col_value"], "left")
             .select("row_value", "col_value",
                     F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")))
@@ -109,7 +110,8 @@ def clip(cells: DataFrame, max_rows: int = CROSSTAB_AXIS,
     rows = _axis(cells, "row_value", max_rows)
     cols = _axis(cells, "col_value", max_cols)
     return (cells.join(F.broadcast(rows), "row_value", "left_semi")
-            .join(F.broadcast(cols), "col_value", "left_semi"))
+            .join(F.broadcast(cols), "col_value", "left_semi")
+            .select(*cells.columns))
 
 
 def transposed(cells: DataFrame) -> DataFrame:

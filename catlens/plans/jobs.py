@@ -26,11 +26,13 @@ from catlens.constants import (
 from catlens.functions import labels as lb
 from catlens.operators import crosstab as xt
 from catlens.operators import frequency as fq
+from catlens.operators import multi
 from catlens.operators import sampling as sm
 from catlens.operators import selection as sel
 from catlens.operators import series as sr
-from catlens.plans import reports
+from catlens.plans import reports, views
 from catlens.sources import records as src
+from catlens.sources import storage
 
 log = logging.getLogger(__name__)
 
@@ -400,3 +402,83 @@ def sampled_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gender by age group counts over the 10,000-record sample, zeros included."""
     return xt.dense_cells(xt.pair_counts(sample_exact(spark, data_dir), GENDER, AGE_GROUP))
 
+
+
+# -- many dimensions at once ------------------------------------------------
+
+def all_dimension_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequencies of all seven dimensions over the selected records, one job."""
+    return multi.dimension_distributions(selected(spark, data_dir), DIMENSIONS)
+
+
+def all_pair_feasibility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crosstab admission checks for all 49 ordered dimension pairs."""
+    return xt.feasibility_frame(selected(spark, data_dir), multi.ordered_pairs(DIMENSIONS),
+                                n_dimensions=len(DIMENSIONS))
+
+
+def all_pair_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unclipped crosstabs of every dimension pair within the cell limit."""
+    return multi.pair_crosstabs(selected(spark, data_dir), DIMENSIONS, MAX_CROSSTAB_CELLS)
+
+
+def per_term_distribution_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name-ordered top-20 distribution of each other dimension, per term."""
+    others = [d for d in DIMENSIONS if d != TERM]
+    return (multi.per_group_distributions(selected(spark, data_dir), TERM, others)
+            .withColumnRenamed(TERM, "term")
+            .select("term", "column_name", "category", "n", "position", "pct"))
+
+
+# -- stored tables -------------------------------------------------------------
+
+def count_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per combination of the seven labels, kept for later counts."""
+    return storage.keep_count_table(records(spark, data_dir), DIMENSIONS)
+
+
+def reports_from_count_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven distributions over the selected records, answered from the
+    stored count table rather than the records."""
+    root = storage.table_root(spark, "count_table")
+    storage.store_count_table(records(spark, data_dir), root, DIMENSIONS)
+    stored = storage.read_count_table(spark, root)
+    return multi.dimension_distributions(sel.select_all(stored), DIMENSIONS, weight="n")
+
+
+def write_normalized_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the normalised records partitioned by term, and read them back."""
+    root = storage.table_root(spark, "normalized_records")
+    storage.write_normalized(records(spark, data_dir), root, TERM, DIMENSIONS)
+    return storage.read_normalized(spark, root, TERM, DIMENSIONS)
+
+
+# -- saved views -----------------------------------------------------------
+
+def _views(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, VIEWS))
+
+
+def view_selection_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records matched by each saved view's selection, and its status."""
+    return views.selection_status(records(spark, data_dir), _views(spark, data_dir))
+
+
+def view_distribution_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one-dimension report of every saved view."""
+    return views.distribution_batch(records(spark, data_dir, with_row_id=True),
+                                    _views(spark, data_dir))
+
+
+def view_cross_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The guarded, clipped crosstab of every saved view."""
+    cells, refused = views.cross_batch(records(spark, data_dir, with_row_id=True),
+                                       _views(spark, data_dir))
+    for r in refused.groupBy("reason").count().collect():
+        log.info("views refused a crosstab: %d %s", r["count"], r["reason"])
+    return cells
+
+
+def view_stale_selections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved term and major list values that are not filter options."""
+    return views.stale_selections(records(spark, data_dir), _views(spark, data_dir))
