@@ -88,10 +88,12 @@ def match_views(sel: DataFrame, facts: DataFrame, by: Sequence[str] = ()) -> Dat
     ``terms``, ``majors`` and the ``by`` columns; ``facts`` has ``TERM``,
     ``MAJOR``, the ``by`` columns, any group columns and ``n``. Returns
     ``(view_id, *group, n)`` where facts match the view's selection and its
-    ``by`` values.
+    ``by`` values. The facts are materialised once, since all four cases
+    read them.
     """
     by = list(by)
     group = [c for c in facts.columns if c not in (TERM, MAJOR, "n", *by)]
+    facts = materialize(facts)
     total = F.sum("n").alias("n")
     vt = (sel.where(~F.col("t_all"))
           .select("view_id", *by, F.explode("terms").alias(TERM))
@@ -125,14 +127,26 @@ def match_views(sel: DataFrame, facts: DataFrame, by: Sequence[str] = ()) -> Dat
     return out.groupBy("view_id", *group).agg(F.sum("n").cast("long").alias("n"))
 
 
-def selection_status(records: DataFrame, views: DataFrame) -> DataFrame:
+def combination_counts(records: DataFrame, dims: Sequence[str] = DIMENSIONS) -> DataFrame:
+    """Records per combination of the dimension labels: ``(*dims, n)``.
+
+    Every exact per-view answer is a sum over this table, so the records
+    are scanned once for all views.
+    """
+    return records.groupBy(*dims).agg(F.count(F.lit(1)).cast("long").alias("n"))
+
+
+def selection_status(records: DataFrame, views: DataFrame,
+                     combos: DataFrame | None = None) -> DataFrame:
     """``(view_id, n_matched, status)`` for every saved view.
 
     ``status``: ``empty_selection`` when a list is empty (``n_matched`` 0),
-    ``no_match`` when nothing matches, else ``ok``.
+    ``no_match`` when nothing matches, else ``ok``. ``combos`` may pass a
+    precomputed :func:`combination_counts` table.
     """
     sel = parse_views(views)
-    pairs = records.groupBy(TERM, MAJOR).agg(F.count(F.lit(1)).alias("n"))
+    source = records.select(TERM, MAJOR).withColumn("n", F.lit(1)) if combos is None else combos
+    pairs = source.groupBy(TERM, MAJOR).agg(F.sum("n").alias("n"))
     matched = match_views(sel.where(~F.col("empty")), pairs)
     return (sel.select("view_id", "empty")
             .join(matched, "view_id", "left")
@@ -144,11 +158,10 @@ def selection_status(records: DataFrame, views: DataFrame) -> DataFrame:
                     .otherwise("ok").alias("status")))
 
 
-def _ok_views(records: DataFrame, views: DataFrame,
-              threshold: int) -> DataFrame:
+def _ok_views(views: DataFrame, combos: DataFrame, threshold: int) -> DataFrame:
     """Views whose selection matches records, with ``n_matched`` and
     whether they are sampled; one row per view, computed once."""
-    status = selection_status(records, views).where(F.col("status") == "ok")
+    status = selection_status(combos, views, combos).where(F.col("status") == "ok")
     return materialize(
         parse_views(views).join(status, "view_id")
         .withColumn("sampled", F.col("use_sampling") & (F.col("n_matched") > threshold)))
@@ -173,50 +186,61 @@ def sample_selections(records: DataFrame, sel: DataFrame, n: int = SAMPLE_SIZE,
     into ``buckets`` ranges, and a selection is joined only with the
     records in its ranges - on ``(term, bucket)``, ``(major, bucket)`` or
     ``bucket`` - so candidates stay near ``n`` per selection. A selection
-    whose candidates fall short of ``n`` is retried with a doubled cut;
-    the last round takes every record.
+    whose candidates fall short of ``n`` is retried with four times the
+    cut; the last round takes every record. Records above the highest cut
+    any selection needs are filtered out before the joins.
     """
     key = [ROW_ID]
     rd = (records.withColumn("_u", draw(key, seed))
           .withColumn("_b", F.floor(F.col("_u") * buckets).cast("int")))
     margin = n + 8 * math.sqrt(n) + 64
-    pending = sel.withColumn("_tau", F.least(F.lit(1.0), F.lit(margin) / F.col("n_matched")))
+    pending = materialize(
+        sel.withColumn("_tau", F.least(F.lit(1.0), F.lit(margin) / F.col("n_matched"))))
     done: list[DataFrame] = []
     for rnd in range(max_rounds):
         if rnd == max_rounds - 1:
             pending = pending.withColumn("_tau", F.lit(1.0))
-        ranges = pending.select(
-            "*", F.explode(F.sequence(F.lit(0), F.least(
-                F.floor(F.col("_tau") * buckets).cast("int"), F.lit(buckets - 1)))).alias("_b"))
+        last = F.least(F.floor(F.col("_tau") * buckets).cast("int"), F.lit(buckets - 1))
+        top_bucket = pending.agg(F.max(last)).first()[0]
+        if top_bucket is None:
+            break
+        ranges = pending.select("*", F.explode(F.sequence(F.lit(0), last)).alias("_b"))
+        low = rd.where(F.col("_b") <= F.lit(top_bucket))
         by_term = (ranges.where(~F.col("t_all"))
                    .select("sel_id", "_tau", "m_all", "majors", "_b",
                            F.explode("terms").alias(TERM))
-                   .join(rd, [TERM, "_b"])
+                   .join(low, [TERM, "_b"])
                    .where(F.when(F.col("m_all"), F.col(MAJOR) != "")
                           .otherwise(F.coalesce(F.array_contains("majors", F.col(MAJOR)),
                                                 F.lit(False)))))
         by_major = (ranges.where(F.col("t_all") & ~F.col("m_all"))
                     .select("sel_id", "_tau", "_b", F.explode("majors").alias(MAJOR))
-                    .join(rd, [MAJOR, "_b"])
+                    .join(low, [MAJOR, "_b"])
                     .where(F.col(TERM) != ""))
         by_bucket = (ranges.where(F.col("t_all") & F.col("m_all"))
                      .select("sel_id", "_tau", "_b")
-                     .join(rd, "_b")
+                     .join(low, "_b")
                      .where((F.col(TERM) != "") & (F.col(MAJOR) != "")))
         cols = ["sel_id", "_u", *records.columns]
         cand = None
         for part in (by_term, by_major, by_bucket):
             part = part.where(F.col("_u") < F.col("_tau")).select(*cols)
             cand = part if cand is None else cand.unionByName(part)
+        cand = materialize(cand)
         found = cand.groupBy("sel_id").agg(F.count(F.lit(1)).alias("_found"))
         checked = materialize(pending.join(found, "sel_id", "left").withColumn(
             "_full", F.coalesce(F.col("_found"), F.lit(0)) >= n))
         done.append(cand.join(checked.where(F.col("_full")).select("sel_id"),
                               "sel_id", "left_semi"))
-        pending = (checked.where(~F.col("_full")).drop("_found", "_full")
-                   .withColumn("_tau", F.least(F.lit(1.0), F.col("_tau") * 4)))
+        pending = materialize(
+            checked.where(~F.col("_full")).drop("_found", "_full")
+            .withColumn("_tau", F.least(F.lit(1.0), F.col("_tau") * 4)))
         if pending.isEmpty():
             break
+    if not done:
+        return records.sparkSession.createDataFrame(
+            [], records.withColumn("sel_id", F.lit(0).cast("long"))
+            .select("sel_id", *records.columns).schema)
     cand = done[0]
     for d in done[1:]:
         cand = cand.unionByName(d)
@@ -266,19 +290,20 @@ def distribution_batch(records: DataFrame, views: DataFrame,
     charted rows when percentages are on. ``records`` must carry
     ``_row_id`` for sampled views.
     """
-    ok = (_ok_views(records, views, threshold)
+    combos = materialize(combination_counts(records, dims))
+    ok = (_ok_views(views, combos, threshold)
           .withColumn("column_name", F.coalesce(F.col("analysis_column"), F.lit(DEFAULT_COLUMN)))
           .where(F.col("column_name").isin(list(dims))))
-    facts = (unpivot_dimensions(records, dims, keep=[TERM, MAJOR])
+    facts = (unpivot_dimensions(combos, dims, keep=[TERM, MAJOR, "n"])
              .groupBy(TERM, MAJOR, "column_name", "category")
-             .agg(F.count(F.lit(1)).alias("n")))
+             .agg(F.sum("n").alias("n")))
     exact = match_views(ok.where(~F.col("sampled")), facts, by=["column_name"])
     sampled_views = ok.where(F.col("sampled"))
     rows = _sampled_rows(records, sampled_views, n, seed)
     approx = (rows.join(sampled_views.select("view_id", "column_name"), "view_id")
               .groupBy("view_id", _value_of(F.col("column_name"), dims).alias("category"))
               .agg(F.count(F.lit(1)).cast("long").alias("n")))
-    counts = exact.unionByName(approx).join(
+    counts = materialize(exact.unionByName(approx)).join(
         ok.select("view_id", "sort_by", "show_percentages"), "view_id")
     by_name = F.col("sort_by").isNull() | (F.col("sort_by") == "Name")
     order = Window.partitionBy("view_id").orderBy(
@@ -304,7 +329,8 @@ def cross_batch(records: DataFrame, views: DataFrame,
     but whose crosstab is not shown: ``bad_dimension``, ``same_dimension``,
     ``too_many_rows`` or ``too_many_cells``.
     """
-    ok = (_ok_views(records, views, threshold)
+    combos = materialize(combination_counts(records, dims))
+    ok = (_ok_views(views, combos, threshold)
           .withColumn("row_dimension", F.coalesce(F.col("cross_row"), F.lit(DEFAULT_CROSS[0])))
           .withColumn("col_dimension", F.coalesce(F.col("cross_col"), F.lit(DEFAULT_CROSS[1]))))
     valid_names = F.col("row_dimension").isin(list(dims)) & F.col("col_dimension").isin(list(dims))
@@ -314,17 +340,18 @@ def cross_batch(records: DataFrame, views: DataFrame,
     ok = ok.withColumn("reason", early)
     usable = ok.where(F.col("reason").isNull())
 
+    exact_views = usable.where(~F.col("sampled"))
     used = [(r["row_dimension"], r["col_dimension"]) for r in
-            usable.select("row_dimension", "col_dimension").distinct().collect()]
+            exact_views.select("row_dimension", "col_dimension").distinct().collect()]
     if used:
-        long = records.select(TERM, MAJOR, F.inline(F.array(*[
+        long = combos.select(TERM, MAJOR, "n", F.inline(F.array(*[
             F.struct(F.lit(r).alias("row_dimension"), F.lit(c).alias("col_dimension"),
                      F.col(r).alias("row_value"), F.col(c).alias("col_value"))
             for r, c in used])))
         facts = (long.groupBy(TERM, MAJOR, "row_dimension", "col_dimension",
                               "row_value", "col_value")
-                 .agg(F.count(F.lit(1)).alias("n")))
-        exact = match_views(usable.where(~F.col("sampled")), facts,
+                 .agg(F.sum("n").alias("n")))
+        exact = match_views(exact_views, facts,
                             by=["row_dimension", "col_dimension"])
     else:
         exact = records.sparkSession.createDataFrame(
@@ -336,7 +363,7 @@ def cross_batch(records: DataFrame, views: DataFrame,
                            _value_of(F.col("row_dimension"), dims).alias("row_value"),
                            _value_of(F.col("col_dimension"), dims).alias("col_value"))
               .agg(F.count(F.lit(1)).cast("long").alias("n")))
-    pairs = exact.unionByName(approx)
+    pairs = materialize(exact.unionByName(approx))
 
     row_labels = pairs.select("view_id", "row_value").distinct()
     col_labels = pairs.select("view_id", "col_value").distinct()
