@@ -206,16 +206,26 @@ def feasibility_frame(df: DataFrame, pairs: list[tuple[str, str]],
                       n_dimensions: int = 7,
                       max_records: int | None = LARGE_SELECTION_ROWS,
                       max_cells: int | None = MAX_CROSSTAB_CELLS) -> DataFrame:
-    """Admission checks for several (row, col) pairs in one aggregate.
+    """Admission checks for several (row, col) pairs.
 
     One row per pair: ``row_dimension``, ``col_dimension``, ``n_records``,
     ``n_rows`` and ``n_cols`` (distinct labels per axis), ``n_cells`` and
     ``status``: ``too_many_rows``, ``too_few_dimensions``,
     ``same_dimension``, ``too_many_cells`` or ``ok``. All limits are strict.
+
+    The records are unpivoted into ``(dimension, label)`` rows and counted
+    per label, which Spark combines on the map side; the per-dimension
+    label counts and the record total then come from that small table, so
+    no record is expanded once per distinct count.
     """
     dims = list(dict.fromkeys([d for p in pairs for d in p]))
-    agg = df.agg(F.count(F.lit(1)).alias("_records"),
-                 *[F.count_distinct(df[d]).alias(f"_d{i}") for i, d in enumerate(dims)])
+    labels = (df.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("_dim"), df[d].alias("_label")) for i, d in enumerate(dims)])))
+        .groupBy("_dim", "_label").agg(F.count(F.lit(1)).alias("_n")))
+    agg = labels.agg(
+        F.coalesce(F.sum(F.when(F.col("_dim") == 0, F.col("_n"))), F.lit(0))
+        .cast("long").alias("_records"),
+        *[F.count_if(F.col("_dim") == i).cast("long").alias(f"_d{i}") for i in range(len(dims))])
     rows = []
     for r, c in pairs:
         n_rows = F.col(f"_d{dims.index(r)}")

@@ -63,7 +63,7 @@ def top_categories(counts: DataFrame, sort_by: str = SORT_BY_NAME,
     its best ``limit`` rows, so at most ``limit`` rows per task move. The
     full label count is a scalar subquery, not a join.
     """
-    n_categories = counts.agg(F.count(F.lit(1))).scalar()
+    n_categories = counts.agg(F.count(F.lit(1)).cast("long")).scalar()
     return (counts.orderBy(*_order(sort_by)).limit(limit)
             .withColumn("position", F.row_number().over(Window.orderBy(*_order(sort_by))))
             .withColumn("n_categories", n_categories)

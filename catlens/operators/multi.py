@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from catlens.constants import MAX_CATEGORIES, MAX_CROSSTAB_CELLS
-from catlens.operators.crosstab import status_expr
+from catlens.operators.crosstab import feasibility_frame
 
 
 def unpivot_dimensions(df: DataFrame, dims: Sequence[str],
@@ -50,25 +50,9 @@ def ordered_pairs(dims: Sequence[str]) -> list[tuple[str, str]]:
 def pair_feasibility(df: DataFrame, dims: Sequence[str],
                      max_records: int | None, max_cells: int | None,
                      pairs: Sequence[tuple[str, str]] | None = None) -> DataFrame:
-    """Crosstab admission checks for many pairs from one aggregate.
-
-    The aggregate counts rows and distinct labels per dimension; each pair's
-    row is then built from those numbers, so no join is needed.
-    """
+    """Crosstab admission checks for many pairs (all ordered pairs by default)."""
     pairs = list(pairs) if pairs is not None else ordered_pairs(dims)
-    agg = df.agg(F.count(F.lit(1)).alias("_records"),
-                 *[F.count_distinct(df[d]).alias(f"_d{i}") for i, d in enumerate(dims)])
-    rows = []
-    for r, c in pairs:
-        n_rows, n_cols = F.col(f"_d{dims.index(r)}"), F.col(f"_d{dims.index(c)}")
-        n_cells = n_rows * n_cols
-        rows.append(F.struct(
-            F.lit(r).alias("row_dimension"), F.lit(c).alias("col_dimension"),
-            F.col("_records").alias("n_records"),
-            n_rows.alias("n_rows"), n_cols.alias("n_cols"), n_cells.alias("n_cells"),
-            status_expr(F.col("_records"), n_cells, F.lit(r == c), len(dims),
-                        max_records, max_cells).alias("status")))
-    return agg.select(F.inline(F.array(*rows)))
+    return feasibility_frame(df, pairs, len(dims), max_records, max_cells)
 
 
 def pair_crosstabs(df: DataFrame, dims: Sequence[str],
@@ -78,7 +62,8 @@ def pair_crosstabs(df: DataFrame, dims: Sequence[str],
     row_value, col_value, n)``, zeros included.
 
     The earlier dimension of ``dims`` is the row axis. Pair counts come from
-    one unpivot and aggregate. The zero cells are generated only for
+    one unpivot and aggregate; each dimension's labels are read off the
+    pair counts, so the records are scanned once. The zero cells are generated only for
     admitted pairs, by joining each admitted pair with its two label lists;
     the admission check bounds that at ``max_cells`` rows per pair.
     """
@@ -90,7 +75,11 @@ def pair_crosstabs(df: DataFrame, dims: Sequence[str],
         for r, c in pairs])))
     counts = (long.groupBy("row_dimension", "col_dimension", "row_value", "col_value")
               .agg(F.count(F.lit(1)).cast("long").alias("n")))
-    labels = unpivot_dimensions(df, dims).distinct()
+    labels = (counts.select(F.col("row_dimension").alias("column_name"),
+                            F.col("row_value").alias("category"))
+              .unionByName(counts.select(F.col("col_dimension").alias("column_name"),
+                                         F.col("col_value").alias("category")))
+              .distinct())
     sizes = labels.groupBy("column_name").agg(F.count(F.lit(1)).alias("k"))
     pair_table = spark.createDataFrame(pairs, "row_dimension string, col_dimension string")
     admitted = (pair_table

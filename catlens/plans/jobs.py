@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from catlens.constants import (
@@ -256,14 +256,13 @@ def frequency_transposed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary panel for major: totals and the ten-row frequency table."""
-    k = selected(spark, data_dir)
-    table = fq.frequency_table(reports.charted(k, MAJOR))
-    out_of = (fq.top_categories(fq.value_counts(k, MAJOR))
-              .agg(F.count(F.lit(1)).cast("int")).scalar())
-    return table.select(
+    counts = fq.value_counts(selected(spark, data_dir), MAJOR)
+    charted = fq.with_percent(fq.top_categories(counts)).withColumn(
+        "out_of", F.count(F.lit(1)).over(Window.partitionBy()).cast("int"))
+    return fq.frequency_table(charted).select(
         "category", "n", "position", "pct_rounded",
-        k.agg(F.count(F.lit(1))).scalar().alias("total_records"),
-        "n_categories", out_of.alias("out_of"))
+        counts.agg(F.sum("n")).scalar().alias("total_records"),
+        "n_categories", "out_of")
 
 
 def bar_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -72,12 +72,13 @@ def distribution_report(records: DataFrame, column: str,
     ``n_categories`` (labels before the cut).
 
     Plan: one scan feeding a partial and final count per label, a top-N,
-    and a scalar subquery for the row total.
+    and scalar subqueries over the label counts for the totals.
     """
-    rows = charted(records, column, sort_by, max_categories, show_percentages)
-    if not show_percentages:
-        rows = rows.withColumn("pct", F.lit(None).cast("double"))
-    total = records.agg(F.count(F.lit(1))).scalar()
+    counts = fq.value_counts(records, column)
+    top = fq.top_categories(counts, sort_by, max_categories)
+    rows = (fq.with_percent(top) if show_percentages
+            else top.withColumn("pct", F.lit(None).cast("double")))
+    total = counts.agg(F.sum("n")).scalar()
     return (fq.bar_labels(rows, show_percentages, max_labelled, separator)
             .select("category", "n", "position", "pct", "label",
                     total.alias("total_records"), "n_categories"))
@@ -85,18 +86,21 @@ def distribution_report(records: DataFrame, column: str,
 
 def cross_cells(records: DataFrame, row: str, col: str,
                 axis: int = CROSSTAB_AXIS) -> DataFrame:
-    """Clipped cells with heatmap, stacked-bar and summary columns."""
+    """Clipped cells with heatmap, stacked-bar and summary columns.
+
+    The summary columns are windows over the clipped cells (at most
+    ``axis * axis`` rows), so the records are not read again.
+    """
     cells = xt.crosstab_cells(records, row, col, axis, axis)
     heat = heatmap_cells(cells).drop("cell_text")
     stack = stacked_series(cells).select(
         F.col("segment").alias("row_value"), F.col("bar").alias("col_value"),
         "seg_start", "seg_end")
+    everything = Window.partitionBy()
     return (heat.join(stack, ["row_value", "col_value"])
-            .withColumn("n_row_labels",
-                        cells.agg(F.count_distinct("row_value")).scalar())
-            .withColumn("n_col_labels",
-                        cells.agg(F.count_distinct("col_value")).scalar())
-            .withColumn("n_records", cells.agg(F.sum("n")).scalar().cast("long"))
+            .withColumn("n_row_labels", (F.max("row_index").over(everything) + 1).cast("long"))
+            .withColumn("n_col_labels", (F.max("col_index").over(everything) + 1).cast("long"))
+            .withColumn("n_records", F.sum("n").over(everything).cast("long"))
             .select(*CROSS_REPORT_SCHEMA.fieldNames()))
 
 

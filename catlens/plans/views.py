@@ -250,30 +250,31 @@ def sample_selections(records: DataFrame, sel: DataFrame, n: int = SAMPLE_SIZE,
             .select("sel_id", *records.columns))
 
 
-def _sampled_rows(records: DataFrame, views: DataFrame, n: int, seed: int) -> DataFrame:
-    """``(view_id, *records columns)``: the sample of every sampled view.
-
-    Views are grouped by their selection so equal selections share one
-    sample.
+def _shared_samples(records: DataFrame, views: DataFrame, n: int,
+                    seed: int) -> tuple[DataFrame, DataFrame]:
+    """Samples of the sampled views, one per distinct selection.
+
+    Returns ``(sample, owners)``: ``sample`` is ``(sel_id, *records
+    columns)``, ``owners`` maps ``view_id`` to ``sel_id``. Views with the
+    same selection share one sample, and callers aggregate a sample before
+    joining it to its views, so many views on one selection cost one
+    sample and one small join.
     """
-    if views.isEmpty():
-        return records.sparkSession.createDataFrame(
-            [], records.withColumn("view_id", F.lit(0).cast("long"))
-            .select("view_id", *records.columns).schema)
     sig = F.sha2(F.to_json(F.struct(
         "t_all", "m_all", F.array_sort("terms"), F.array_sort("majors"))), 256)
-    keyed = views.withColumn("sel_sig", sig)
-    sels = (keyed.groupBy("sel_sig")
-            .agg(F.first("t_all").alias("t_all"), F.first("m_all").alias("m_all"),
-                 F.first("terms").alias("terms"), F.first("majors").alias("majors"),
-                 F.first("n_matched").alias("n_matched"))
-            .withColumn("sel_id", F.xxhash64("sel_sig")))
-    sels = materialize(sels)
-    sample = sample_selections(records, sels.drop("sel_sig"), n, seed)
-    return (keyed.select("view_id", "sel_sig")
-            .join(sels.select("sel_sig", "sel_id"), "sel_sig")
-            .join(sample, "sel_id")
-            .drop("sel_sig", "sel_id"))
+    keyed = views.withColumn("sel_id", F.xxhash64(sig))
+    owners = materialize(keyed.select("view_id", "sel_id"))
+    if owners.isEmpty():
+        empty = records.sparkSession.createDataFrame(
+            [], records.withColumn("sel_id", F.lit(0).cast("long"))
+            .select("sel_id", *records.columns).schema)
+        return empty, owners
+    sels = materialize(
+        keyed.groupBy("sel_id")
+        .agg(F.first("t_all").alias("t_all"), F.first("m_all").alias("m_all"),
+             F.first("terms").alias("terms"), F.first("majors").alias("majors"),
+             F.first("n_matched").alias("n_matched")))
+    return sample_selections(records, sels, n, seed), owners
 
 
 def distribution_batch(records: DataFrame, views: DataFrame,
@@ -299,10 +300,14 @@ def distribution_batch(records: DataFrame, views: DataFrame,
              .agg(F.sum("n").alias("n")))
     exact = match_views(ok.where(~F.col("sampled")), facts, by=["column_name"])
     sampled_views = ok.where(F.col("sampled"))
-    rows = _sampled_rows(records, sampled_views, n, seed)
-    approx = (rows.join(sampled_views.select("view_id", "column_name"), "view_id")
-              .groupBy("view_id", _value_of(F.col("column_name"), dims).alias("category"))
-              .agg(F.count(F.lit(1)).cast("long").alias("n")))
+    sample, owners = _shared_samples(records, sampled_views, n, seed)
+    wanted = sampled_views.select("view_id", "column_name").join(owners, "view_id")
+    per_sel = (unpivot_dimensions(sample, dims, keep=["sel_id"])
+               .join(wanted.select("sel_id", "column_name").distinct(), ["sel_id", "column_name"])
+               .groupBy("sel_id", "column_name", "category")
+               .agg(F.count(F.lit(1)).cast("long").alias("n")))
+    approx = (wanted.join(per_sel, ["sel_id", "column_name"])
+              .select("view_id", "category", "n"))
     counts = materialize(exact.unionByName(approx)).join(
         ok.select("view_id", "sort_by", "show_percentages"), "view_id")
     by_name = F.col("sort_by").isNull() | (F.col("sort_by") == "Name")
@@ -357,12 +362,16 @@ def cross_batch(records: DataFrame, views: DataFrame,
         exact = records.sparkSession.createDataFrame(
             [], "view_id long, row_value string, col_value string, n long")
     sampled_views = usable.where(F.col("sampled"))
-    rows = _sampled_rows(records, sampled_views, n, seed).join(
-        sampled_views.select("view_id", "row_dimension", "col_dimension"), "view_id")
-    approx = (rows.groupBy("view_id",
-                           _value_of(F.col("row_dimension"), dims).alias("row_value"),
-                           _value_of(F.col("col_dimension"), dims).alias("col_value"))
-              .agg(F.count(F.lit(1)).cast("long").alias("n")))
+    sample, owners = _shared_samples(records, sampled_views, n, seed)
+    axes = ["row_dimension", "col_dimension"]
+    wanted = sampled_views.select("view_id", *axes).join(owners, "view_id")
+    per_sel = (sample.join(wanted.select("sel_id", *axes).distinct(), "sel_id")
+               .groupBy("sel_id", *axes,
+                        _value_of(F.col("row_dimension"), dims).alias("row_value"),
+                        _value_of(F.col("col_dimension"), dims).alias("col_value"))
+               .agg(F.count(F.lit(1)).cast("long").alias("n")))
+    approx = (wanted.join(per_sel, ["sel_id", *axes])
+              .select("view_id", "row_value", "col_value", "n"))
     pairs = materialize(exact.unionByName(approx))
 
     row_labels = pairs.select("view_id", "row_value").distinct()

@@ -43,6 +43,8 @@ VIEW_ROWS = [
     (7, "age_group", "Name", ["209910"], None, False, False, None, None),
     (8, "major", "Count", None, None, True, True, "student_type", "major"),
     (9, "gender", None, ["202410", "202430"], None, True, True, None, "age_group"),
+    (10, "gender", "Count", None, None, False, True, "gender", "age_group"),
+    (11, None, "Name", ["202430", "202410"], None, True, True, "age_group", "gender"),
 ]
 
 
