@@ -35,12 +35,19 @@ CELL_COLUMNS = ("row_value", "col_value", "n")
 def pair_counts(df: DataFrame, row: str, col: str, weight: str | None = None) -> DataFrame:
     """Observed pairs only: ``(row_value, col_value, n)`` with ``n > 0``."""
     measure = F.count(F.lit(1)) if weight is None else F.sum(weight)
-    return (df.groupBy(df[row].alias("row_value"), df[col].alias("col_value"))
-            .agg(measure.cast("long").alias("n")))
+    out = (df.groupBy(df[row].alias("row_value"), df[col].alias("col_value"))
+           .agg(measure.cast("long").alias("n")))
+    return out if weight is None else out.where(F.col("n") > 0)
 
 
 def _axis(pairs: DataFrame, side: str, limit: int | None) -> DataFrame:
-    labels = pairs.select(side).distinct()
+    """Labels of one axis that hold records, first ``limit`` in label order.
+
+    Built on the pair counts themselves (not a pruned copy), so Spark
+    reuses the pair counts' shuffle instead of scanning the records again.
+    """
+    labels = (pairs.groupBy(side).agg(F.sum("n").alias("_records"))
+              .where(F.col("_records") > 0).select(side))
     return labels if limit is None else labels.orderBy(side).limit(limit)
 
 
@@ -51,16 +58,15 @@ def clipped_cells(pairs: DataFrame, max_rows: int = CROSSTAB_AXIS,
 
     The axes are chosen separately from the unclipped pair counts, so a row
     or column that is all zero inside the clip stays. Both axes are top-N
-    relations, which bounds the grid at ``max_rows * max_cols`` cells; the
-    pair counts are semi-joined to the kept labels before the final join.
+    relations, which bounds the grid at ``max_rows * max_cols`` cells. The
+    axes and the kept cells are all read off the same pair counts, so the
+    records are scanned and shuffled once.
     """
     rows = _axis(pairs, "row_value", max_rows)
     cols = _axis(pairs, "col_value", max_cols)
     grid = rows.crossJoin(F.broadcast(cols))
-    kept = (pairs.join(F.broadcast(rows), "row_value", "left_semi")
-            .join(F.broadcast(cols), "col_value", "left_semi")
-            .select(*CELL_COLUMNS))
-    return (grid.join(kept, ["row_value", "col_value"], "left")
+    kept = pairs.join(F.broadcast(grid), ["row_value", "col_value"]).select(*CELL_COLUMNS)
+    return (grid.join(F.broadcast(kept), ["row_value", "col_value"], "left")
             .select("row_value", "col_value",
                     F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")))
 
@@ -205,7 +211,8 @@ def status_expr(n_records: Column, n_cells: Column, same: Column,
 def feasibility_frame(df: DataFrame, pairs: list[tuple[str, str]],
                       n_dimensions: int = 7,
                       max_records: int | None = LARGE_SELECTION_ROWS,
-                      max_cells: int | None = MAX_CROSSTAB_CELLS) -> DataFrame:
+                      max_cells: int | None = MAX_CROSSTAB_CELLS,
+                      weight: str | None = None) -> DataFrame:
     """Admission checks for several (row, col) pairs.
 
     One row per pair: ``row_dimension``, ``col_dimension``, ``n_records``,
@@ -219,9 +226,12 @@ def feasibility_frame(df: DataFrame, pairs: list[tuple[str, str]],
     no record is expanded once per distinct count.
     """
     dims = list(dict.fromkeys([d for p in pairs for d in p]))
-    labels = (df.select(F.inline(F.array(*[
+    measure = F.count(F.lit(1)) if weight is None else F.sum("_w")
+    extra = [] if weight is None else [df[weight].alias("_w")]
+    labels = (df.select(*extra, F.inline(F.array(*[
         F.struct(F.lit(i).alias("_dim"), df[d].alias("_label")) for i, d in enumerate(dims)])))
-        .groupBy("_dim", "_label").agg(F.count(F.lit(1)).alias("_n")))
+        .groupBy("_dim", "_label").agg(measure.alias("_n"))
+        .where(F.col("_n") > 0))
     agg = labels.agg(
         F.coalesce(F.sum(F.when(F.col("_dim") == 0, F.col("_n"))), F.lit(0))
         .cast("long").alias("_records"),
@@ -243,10 +253,11 @@ def feasibility_frame(df: DataFrame, pairs: list[tuple[str, str]],
 
 def feasibility(df: DataFrame, row: str, col: str, n_dimensions: int = 7,
                 max_records: int | None = LARGE_SELECTION_ROWS,
-                max_cells: int | None = MAX_CROSSTAB_CELLS) -> Feasibility:
+                max_cells: int | None = MAX_CROSSTAB_CELLS,
+                weight: str | None = None) -> Feasibility:
     """Run the admission checks for one crosstab and return the decision."""
     r = feasibility_frame(df, [(row, col)], n_dimensions, max_records,
-                          max_cells).first()
+                          max_cells, weight).first()
     return Feasibility(r["status"], r["n_records"], r["n_rows"], r["n_cols"])
 
 

@@ -30,8 +30,9 @@ def value_counts(df: DataFrame, column: str, weight: str | None = None) -> DataF
     table) and ``n`` sums that column instead of counting rows.
     """
     measure = F.count(F.lit(1)) if weight is None else F.sum(weight)
-    return (df.groupBy(df[column].alias("category"))
-            .agg(measure.cast("long").alias("n")))
+    out = (df.groupBy(df[column].alias("category"))
+           .agg(measure.cast("long").alias("n")))
+    return out if weight is None else out.where(F.col("n") > 0)
 
 
 def _order(sort_by: str) -> list[Column]:

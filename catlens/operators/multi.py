@@ -49,14 +49,16 @@ def ordered_pairs(dims: Sequence[str]) -> list[tuple[str, str]]:
 
 def pair_feasibility(df: DataFrame, dims: Sequence[str],
                      max_records: int | None, max_cells: int | None,
-                     pairs: Sequence[tuple[str, str]] | None = None) -> DataFrame:
+                     pairs: Sequence[tuple[str, str]] | None = None,
+                     weight: str | None = None) -> DataFrame:
     """Crosstab admission checks for many pairs (all ordered pairs by default)."""
     pairs = list(pairs) if pairs is not None else ordered_pairs(dims)
-    return feasibility_frame(df, pairs, len(dims), max_records, max_cells)
+    return feasibility_frame(df, pairs, len(dims), max_records, max_cells, weight)
 
 
 def pair_crosstabs(df: DataFrame, dims: Sequence[str],
-                   max_cells: int = MAX_CROSSTAB_CELLS) -> DataFrame:
+                   max_cells: int = MAX_CROSSTAB_CELLS,
+                   weight: str | None = None) -> DataFrame:
     """Unclipped crosstabs of every unordered pair of different dimensions
     whose matrix fits ``max_cells``: ``(row_dimension, col_dimension,
     row_value, col_value, n)``, zeros included.
@@ -69,12 +71,15 @@ def pair_crosstabs(df: DataFrame, dims: Sequence[str],
     """
     spark = df.sparkSession
     pairs = list(combinations(dims, 2))
-    long = df.select(F.inline(F.array(*[
+    extra = [] if weight is None else [df[weight].alias("_w")]
+    long = df.select(*extra, F.inline(F.array(*[
         F.struct(F.lit(r).alias("row_dimension"), F.lit(c).alias("col_dimension"),
                  df[r].alias("row_value"), df[c].alias("col_value"))
         for r, c in pairs])))
+    measure = F.count(F.lit(1)) if weight is None else F.sum("_w")
     counts = (long.groupBy("row_dimension", "col_dimension", "row_value", "col_value")
-              .agg(F.count(F.lit(1)).cast("long").alias("n")))
+              .agg(measure.cast("long").alias("n"))
+              .where(F.col("n") > 0))
     labels = (counts.select(F.col("row_dimension").alias("column_name"),
                             F.col("row_value").alias("category"))
               .unionByName(counts.select(F.col("col_dimension").alias("column_name"),
@@ -96,7 +101,8 @@ def pair_crosstabs(df: DataFrame, dims: Sequence[str],
 
 
 def per_group_distributions(df: DataFrame, group: str, dims: Sequence[str],
-                            limit: int = MAX_CATEGORIES) -> DataFrame:
+                            limit: int = MAX_CATEGORIES,
+                            weight: str | None = None) -> DataFrame:
     """Name-ordered distribution of each dimension within each ``group`` label.
 
     ``(group, column_name, category, n, position, pct)``: the first ``limit``
@@ -105,7 +111,7 @@ def per_group_distributions(df: DataFrame, group: str, dims: Sequence[str],
     dimension, and Spark applies the ``position <= limit`` cut inside each
     partition before the final window.
     """
-    counts = dimension_distributions(df, dims, keep=[group])
+    counts = dimension_distributions(df, dims, weight=weight, keep=[group])
     part = Window.partitionBy(group, "column_name")
     ranked = (counts.withColumn("position", F.row_number().over(part.orderBy("category")))
               .where(F.col("position") <= limit))

@@ -101,13 +101,15 @@ def is_empty_selection(selection: Selection) -> bool:
                for v in selection.values())
 
 
-def selection_status(df: DataFrame, selections: Mapping[str, Selection]) -> DataFrame:
+def selection_status(df: DataFrame, selections: Mapping[str, Selection],
+                     weight: str | None = None) -> DataFrame:
     """Tell empty selections from selections that match nothing.
 
     One row per named selection: ``case_name``, ``n_matched`` and
     ``status`` - ``empty_selection`` when a list is empty (``n_matched`` 0),
     ``no_match`` when nothing matches, else ``ok``. Every selection is
-    counted in the same single aggregate over ``df``.
+    counted in the same single aggregate over ``df``; with ``weight`` the
+    rows are pre-aggregated and their weights are summed.
     """
     aggs, rows = [], []
     for i, (name, sel) in enumerate(selections.items()):
@@ -120,7 +122,9 @@ def selection_status(df: DataFrame, selections: Mapping[str, Selection]) -> Data
             pred = F.lit(True)
             for p in preds:
                 pred = pred & p
-            aggs.append(F.count_if(pred).alias(f"_n{i}"))
+            measure = (F.count_if(pred) if weight is None
+                       else F.coalesce(F.sum(F.when(pred, df[weight])), F.lit(0)))
+            aggs.append(measure.cast("long").alias(f"_n{i}"))
             n = F.col(f"_n{i}")
         status = (F.lit("empty_selection") if is_empty_selection(sel)
                   else F.when(n == 0, "no_match").otherwise("ok"))

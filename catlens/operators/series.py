@@ -55,12 +55,18 @@ def grouped_series(wide: DataFrame, x_col: str, y_cols: Sequence[str],
 
 
 def count_columns(df: DataFrame, x_col: str, y_col: str,
-                  y_values: Sequence[str]) -> DataFrame:
+                  y_values: Sequence[str], weight: str | None = None) -> DataFrame:
     """Wide table of counts: one row per ``x_col`` label, one column per
     listed ``y_col`` label holding its records (0 if none).
 
     Built with conditional counts in one aggregation, so the column set is
     fixed by ``y_values`` and other labels are ignored.
     """
-    return df.groupBy(df[x_col].alias(x_col)).agg(*[
-        F.count_if(df[y_col] == v).cast("long").alias(v) for v in y_values])
+    def measure(v: str):
+        if weight is None:
+            return F.count_if(df[y_col] == v)
+        return F.coalesce(F.sum(F.when(df[y_col] == v, df[weight])), F.lit(0))
+    out = df.groupBy(df[x_col].alias(x_col)).agg(
+        *[measure(v).cast("long").alias(v) for v in y_values],
+        *([] if weight is None else [F.sum(weight).alias("_total")]))
+    return out if weight is None else out.where(F.col("_total") > 0).drop("_total")

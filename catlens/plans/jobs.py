@@ -61,6 +61,22 @@ def selected(spark: SparkSession, data_dir: str, with_row_id: bool = False) -> D
     return sel.select_all(records(spark, data_dir, with_row_id))
 
 
+def compacted(spark: SparkSession, data_dir: str, columns) -> DataFrame:
+    """Records grouped by their stored values of ``columns``, as labels
+    with a weight ``n`` (see :func:`catlens.sources.records.compact`).
+
+    Counting jobs read only the columns they need and compute labels once
+    per distinct stored value.
+    """
+    cols = list(dict.fromkeys(columns))
+    return src.compact(src.scan_columns(spark, table_path(data_dir, RECORDS), cols), cols)
+
+
+def selected_counts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Weighted records of ``columns`` kept by "select all" on term and major."""
+    return sel.select_all(compacted(spark, data_dir, [TERM, MAJOR, *columns]))
+
+
 def _dims(df: DataFrame) -> DataFrame:
     return df.select(*DIMENSIONS)
 
@@ -101,8 +117,7 @@ def load_and_list_options(spark: SparkSession, data_dir: str) -> DataFrame:
         log.warning("record file rejected: %s", check.status)
         return spark.createDataFrame(
             [], "column_name string, value string, position int")
-    normalized = src.normalize_dimensions(
-        src.scan_columns(spark, path, DIMENSIONS), DIMENSIONS)
+    normalized = src.compact(src.scan_columns(spark, path, DIMENSIONS), DIMENSIONS)
     profile = src.categorical_columns(normalized, DIMENSIONS)
     log.info("loaded %d records; categorical columns: %s", check.n_rows, profile)
     return sel.options_for(normalized, [TERM, MAJOR])
@@ -134,12 +149,12 @@ def prefix_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sorted, blank-free options of the term and major filters."""
-    return sel.options_for(records(spark, data_dir), [TERM, MAJOR])
+    return sel.options_for(compacted(spark, data_dir, [TERM, MAJOR]), [TERM, MAJOR])
 
 
 def options_for_all_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sorted, blank-free options of all seven dimensions."""
-    return sel.options_for(records(spark, data_dir), DIMENSIONS)
+    return sel.options_for(compacted(spark, data_dir, DIMENSIONS), DIMENSIONS)
 
 
 def filter_select_all(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,11 +175,11 @@ def filter_members(spark: SparkSession, data_dir: str) -> DataFrame:
 def selection_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches and status of three selections: some terms, none chosen,
     and a selection that matches nothing."""
-    return sel.selection_status(records(spark, data_dir), {
+    return sel.selection_status(compacted(spark, data_dir, [TERM, MAJOR]), {
         "some": {TERM: ["202410"], MAJOR: sel.ALL},
         "none_chosen": {TERM: [], MAJOR: sel.ALL},
         "no_match": {TERM: ["202830"], MAJOR: ["General Studies"]},
-    })
+    }, weight="n")
 
 
 def filter_terms_by_year(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
@@ -187,7 +202,7 @@ def filter_terms_by_year(spark: SparkSession, data_dir: str, year: int = 2024) -
 # -- one-dimension distributions --------------------------------------------
 
 def _major_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fq.value_counts(selected(spark, data_dir), MAJOR)
+    return fq.value_counts(selected_counts(spark, data_dir), MAJOR, weight="n")
 
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,13 +212,13 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def total_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows left after "select all", before any category cut."""
-    return selected(spark, data_dir).agg(
-        F.count(F.lit(1)).cast("long").alias("total_records"))
+    return selected_counts(spark, data_dir).agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total_records"))
 
 
 def unique_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact number of distinct major labels among the selected records."""
-    return selected(spark, data_dir).agg(
+    return selected_counts(spark, data_dir).agg(
         F.count_distinct(MAJOR).cast("long").alias("n_categories"))
 
 
@@ -229,7 +244,7 @@ def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _charted_majors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.charted(selected(spark, data_dir), MAJOR)
+    return reports.charted(selected_counts(spark, data_dir), MAJOR, weight="n")
 
 
 def percent_of_shown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -272,13 +287,14 @@ def bar_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bar_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bar text for the age groups: count and share when at most 15 bars."""
-    rows = reports.charted(selected(spark, data_dir), AGE_GROUP)
+    rows = reports.charted(selected_counts(spark, data_dir, AGE_GROUP), AGE_GROUP, weight="n")
     return fq.bar_labels(rows).select("category", "n", "pct", "label")
 
 
 def format_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The selected row total with and without thousands separators."""
-    total = selected(spark, data_dir).agg(F.count(F.lit(1)).cast("long").alias("total_records"))
+    total = selected_counts(spark, data_dir).agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total_records"))
     return total.select("total_records",
                         lb.format_count("total_records").alias("total_text"),
                         lb.plain_count("total_records").alias("plain_text"))
@@ -286,17 +302,15 @@ def format_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_year_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Selected records per calendar year label, such as Year2024."""
-    raw = spark.read.parquet(table_path(data_dir, RECORDS))
-    k = sel.select_all(raw.select(
-        lb.normalize_label(raw[TERM]).alias(TERM),
-        lb.normalize_label(raw[MAJOR]).alias(MAJOR),
-        lb.prefix_label(raw[CALENDAR_YEAR], "Year").alias("year_label")))
-    return fq.value_counts(k, "year_label")
+    raw = src.scan_columns(spark, table_path(data_dir, RECORDS), [TERM, MAJOR, CALENDAR_YEAR])
+    k = sel.select_all(src.compact(raw, [TERM, MAJOR, CALENDAR_YEAR]).select(
+        TERM, MAJOR, "n", F.concat(F.lit("Year"), F.col(CALENDAR_YEAR)).alias("year_label")))
+    return fq.value_counts(k, "year_label", weight="n")
 
 
 def distribution_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-dimension report for major, first 20 labels by name."""
-    return reports.distribution_report(selected(spark, data_dir), MAJOR)
+    return reports.distribution_report(selected_counts(spark, data_dir), MAJOR, weight="n")
 
 
 def top_majors_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -310,7 +324,7 @@ def top_majors_share(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- crosstabs --------------------------------------------------------------
 
 def _term_gender_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return xt.pair_counts(selected(spark, data_dir), TERM, GENDER)
+    return xt.pair_counts(selected_counts(spark, data_dir, GENDER), TERM, GENDER, weight="n")
 
 
 def crosstab_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -351,9 +365,9 @@ def crosstab_columns_by_total(spark: SparkSession, data_dir: str) -> DataFrame:
 def crosstab_feasibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admission checks for term x gender, term x major and major x major."""
     return xt.feasibility_frame(
-        selected(spark, data_dir),
+        selected_counts(spark, data_dir, GENDER),
         [(TERM, GENDER), (TERM, MAJOR), (MAJOR, MAJOR)],
-        n_dimensions=len(DIMENSIONS))
+        n_dimensions=len(DIMENSIONS), weight="n")
 
 
 def heatmap_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -368,15 +382,16 @@ def stacked_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The guarded term by gender report, clipped to 10 x 10."""
-    _, frame = reports.cross_report(selected(spark, data_dir), TERM, GENDER,
+    _, frame = reports.cross_report(selected_counts(spark, data_dir, GENDER), TERM, GENDER,
                                     max_cells=MAX_CROSSTAB_CELLS,
-                                    n_dimensions=len(DIMENSIONS))
+                                    n_dimensions=len(DIMENSIONS), weight="n")
     return frame
 
 
 def grouped_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full-time and part-time counts per age group, one row per bar."""
-    wide = sr.count_columns(selected(spark, data_dir), AGE_GROUP, FULL_PART_TIME, ["FT", "PT"])
+    wide = sr.count_columns(selected_counts(spark, data_dir, AGE_GROUP, FULL_PART_TIME),
+                            AGE_GROUP, FULL_PART_TIME, ["FT", "PT"], weight="n")
     return sr.grouped_series(wide, AGE_GROUP, ["FT", "PT"])
 
 
@@ -407,24 +422,28 @@ def sampled_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_dimension_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequencies of all seven dimensions over the selected records, one job."""
-    return multi.dimension_distributions(selected(spark, data_dir), DIMENSIONS)
+    return multi.dimension_distributions(selected_counts(spark, data_dir, *DIMENSIONS),
+                                         DIMENSIONS, weight="n")
 
 
 def all_pair_feasibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crosstab admission checks for all 49 ordered dimension pairs."""
-    return xt.feasibility_frame(selected(spark, data_dir), multi.ordered_pairs(DIMENSIONS),
-                                n_dimensions=len(DIMENSIONS))
+    return xt.feasibility_frame(selected_counts(spark, data_dir, *DIMENSIONS),
+                                multi.ordered_pairs(DIMENSIONS),
+                                n_dimensions=len(DIMENSIONS), weight="n")
 
 
 def all_pair_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unclipped crosstabs of every dimension pair within the cell limit."""
-    return multi.pair_crosstabs(selected(spark, data_dir), DIMENSIONS, MAX_CROSSTAB_CELLS)
+    return multi.pair_crosstabs(selected_counts(spark, data_dir, *DIMENSIONS), DIMENSIONS,
+                                MAX_CROSSTAB_CELLS, weight="n")
 
 
 def per_term_distribution_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name-ordered top-20 distribution of each other dimension, per term."""
     others = [d for d in DIMENSIONS if d != TERM]
-    return (multi.per_group_distributions(selected(spark, data_dir), TERM, others)
+    return (multi.per_group_distributions(selected_counts(spark, data_dir, *DIMENSIONS),
+                                          TERM, others, weight="n")
             .withColumnRenamed(TERM, "term")
             .select("term", "column_name", "category", "n", "position", "pct"))
 
@@ -433,14 +452,16 @@ def per_term_distribution_reports(spark: SparkSession, data_dir: str) -> DataFra
 
 def count_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per combination of the seven labels, kept for later counts."""
-    return storage.keep_count_table(records(spark, data_dir), DIMENSIONS)
+    return storage.keep_count_table(compacted(spark, data_dir, DIMENSIONS), DIMENSIONS,
+                                    weight="n")
 
 
 def reports_from_count_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven distributions over the selected records, answered from the
     stored count table rather than the records."""
     root = storage.table_root(spark, "count_table")
-    storage.store_count_table(records(spark, data_dir), root, DIMENSIONS)
+    storage.store_count_table(compacted(spark, data_dir, DIMENSIONS), root, DIMENSIONS,
+                              weight="n")
     stored = storage.read_count_table(spark, root)
     return multi.dimension_distributions(sel.select_all(stored), DIMENSIONS, weight="n")
 
@@ -460,19 +481,22 @@ def _views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def view_selection_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records matched by each saved view's selection, and its status."""
-    return views.selection_status(records(spark, data_dir), _views(spark, data_dir))
+    combos = compacted(spark, data_dir, [TERM, MAJOR])
+    return views.selection_status(combos, _views(spark, data_dir), combos)
 
 
 def view_distribution_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-dimension report of every saved view."""
     return views.distribution_batch(records(spark, data_dir, with_row_id=True),
-                                    _views(spark, data_dir))
+                                    _views(spark, data_dir),
+                                    combos=compacted(spark, data_dir, DIMENSIONS))
 
 
 def view_cross_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The guarded, clipped crosstab of every saved view."""
     cells, refused = views.cross_batch(records(spark, data_dir, with_row_id=True),
-                                       _views(spark, data_dir))
+                                       _views(spark, data_dir),
+                                       combos=compacted(spark, data_dir, DIMENSIONS))
     for r in refused.groupBy("reason").count().collect():
         log.info("views refused a crosstab: %d %s", r["count"], r["reason"])
     return cells
@@ -480,4 +504,5 @@ def view_cross_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def view_stale_selections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved term and major list values that are not filter options."""
-    return views.stale_selections(records(spark, data_dir), _views(spark, data_dir))
+    return views.stale_selections(compacted(spark, data_dir, [TERM, MAJOR]),
+                                  _views(spark, data_dir))

@@ -50,10 +50,12 @@ CROSS_REPORT_SCHEMA = StructType([
 
 
 def charted(records: DataFrame, column: str, sort_by: str = fq.SORT_BY_NAME,
-            limit: int = MAX_CATEGORIES, show_percentages: bool = True) -> DataFrame:
+            limit: int = MAX_CATEGORIES, show_percentages: bool = True,
+            weight: str | None = None) -> DataFrame:
     """The charted rows of one dimension: ``(category, n, position,
-    n_categories, truncated[, pct])``, pct over the charted rows."""
-    top = fq.top_categories(fq.value_counts(records, column), sort_by, limit)
+    n_categories, truncated[, pct])``, pct over the charted rows. With
+    ``weight`` the records are pre-aggregated rows."""
+    top = fq.top_categories(fq.value_counts(records, column, weight), sort_by, limit)
     return fq.with_percent(top) if show_percentages else top
 
 
@@ -62,7 +64,8 @@ def distribution_report(records: DataFrame, column: str,
                         show_percentages: bool = True,
                         max_categories: int = MAX_CATEGORIES,
                         max_labelled: int = MAX_LABELLED_BARS,
-                        separator: str = BAR_LABEL_SEPARATOR) -> DataFrame:
+                        separator: str = BAR_LABEL_SEPARATOR,
+                        weight: str | None = None) -> DataFrame:
     """One-dimension report.
 
     One row per charted category - the first ``max_categories`` labels in
@@ -74,7 +77,7 @@ def distribution_report(records: DataFrame, column: str,
     Plan: one scan feeding a partial and final count per label, a top-N,
     and scalar subqueries over the label counts for the totals.
     """
-    counts = fq.value_counts(records, column)
+    counts = fq.value_counts(records, column, weight)
     top = fq.top_categories(counts, sort_by, max_categories)
     rows = (fq.with_percent(top) if show_percentages
             else top.withColumn("pct", F.lit(None).cast("double")))
@@ -85,13 +88,13 @@ def distribution_report(records: DataFrame, column: str,
 
 
 def cross_cells(records: DataFrame, row: str, col: str,
-                axis: int = CROSSTAB_AXIS) -> DataFrame:
+                axis: int = CROSSTAB_AXIS, weight: str | None = None) -> DataFrame:
     """Clipped cells with heatmap, stacked-bar and summary columns.
 
     The summary columns are windows over the clipped cells (at most
     ``axis * axis`` rows), so the records are not read again.
     """
-    cells = xt.crosstab_cells(records, row, col, axis, axis)
+    cells = xt.crosstab_cells(records, row, col, axis, axis, weight)
     heat = heatmap_cells(cells).drop("cell_text")
     stack = stacked_series(cells).select(
         F.col("segment").alias("row_value"), F.col("bar").alias("col_value"),
@@ -108,7 +111,8 @@ def cross_report(records: DataFrame, row: str, col: str,
                  max_cells: int | None = MAX_CROSSTAB_CELLS,
                  max_records: int | None = None,
                  axis: int = CROSSTAB_AXIS,
-                 n_dimensions: int = 7) -> tuple[xt.Feasibility, DataFrame]:
+                 n_dimensions: int = 7,
+                 weight: str | None = None) -> tuple[xt.Feasibility, DataFrame]:
     """Two-dimension report, guarded.
 
     The admission checks run first (one aggregate). A refused crosstab
@@ -119,11 +123,11 @@ def cross_report(records: DataFrame, row: str, col: str,
     row. The row limit is off unless ``max_records`` is given: it exists
     to protect a single machine, not a cluster.
     """
-    check = xt.feasibility(records, row, col, n_dimensions, max_records, max_cells)
+    check = xt.feasibility(records, row, col, n_dimensions, max_records, max_cells, weight)
     if not check.ok:
         log.warning("crosstab %s x %s refused: %s (%d x %d labels, %d records)",
                     row, col, check.status, check.n_rows, check.n_cols,
                     check.n_records)
         empty = records.sparkSession.createDataFrame([], CROSS_REPORT_SCHEMA)
         return check, empty
-    return check, cross_cells(records, row, col, axis)
+    return check, cross_cells(records, row, col, axis, weight)

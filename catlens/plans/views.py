@@ -31,6 +31,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from catlens.constants import (
     CROSSTAB_AXIS,
@@ -89,7 +90,7 @@ def match_views(sel: DataFrame, facts: DataFrame, by: Sequence[str] = ()) -> Dat
     ``MAJOR``, the ``by`` columns, any group columns and ``n``. Returns
     ``(view_id, *group, n)`` where facts match the view's selection and its
     ``by`` values. The facts are materialised once, since all four cases
-    read them.
+    read them, and a case without views is not planned at all.
     """
     by = list(by)
     group = [c for c in facts.columns if c not in (TERM, MAJOR, "n", *by)]
@@ -104,36 +105,52 @@ def match_views(sel: DataFrame, facts: DataFrame, by: Sequence[str] = ()) -> Dat
     some_terms = F.col(TERM) != ""
     some_majors = F.col(MAJOR) != ""
 
-    both = vt.join(vm, "view_id").join(facts, [TERM, MAJOR, *by])
-    terms_only = (vt.join(sel.where(F.col("m_all")).select("view_id"), "view_id")
-                  .join(facts.where(some_majors).groupBy(TERM, *by, *group).agg(total),
-                        [TERM, *by]))
-    majors_only = (vm.join(sel.where(F.col("t_all")).select("view_id", *by), "view_id")
-                   .join(facts.where(some_terms).groupBy(MAJOR, *by, *group).agg(total),
-                         [MAJOR, *by]))
-    all_sel = sel.where(F.col("t_all") & F.col("m_all")).select("view_id", *by)
-    everything = facts.where(some_terms & some_majors)
-    if by:
-        neither = all_sel.join(everything.groupBy(*by, *group).agg(total), by)
-    elif not group:
-        neither = all_sel.withColumn("n", everything.agg(F.sum("n")).scalar())
-    else:
-        raise ValueError("grouped facts need at least one 'by' column")
+    cases = sel.agg(*[F.count_if(cond).alias(name) for name, cond in (
+        ("both", ~F.col("t_all") & ~F.col("m_all")),
+        ("terms_only", ~F.col("t_all") & F.col("m_all")),
+        ("majors_only", F.col("t_all") & ~F.col("m_all")),
+        ("neither", F.col("t_all") & F.col("m_all")))]).first()
+    parts = []
+    if cases["both"]:
+        parts.append(vt.join(vm, "view_id").join(facts, [TERM, MAJOR, *by]))
+    if cases["terms_only"]:
+        parts.append(vt.join(sel.where(F.col("m_all")).select("view_id"), "view_id")
+                     .join(facts.where(some_majors).groupBy(TERM, *by, *group).agg(total),
+                           [TERM, *by]))
+    if cases["majors_only"]:
+        parts.append(vm.join(sel.where(F.col("t_all")).select("view_id", *by), "view_id")
+                     .join(facts.where(some_terms).groupBy(MAJOR, *by, *group).agg(total),
+                           [MAJOR, *by]))
+    if cases["neither"]:
+        all_sel = sel.where(F.col("t_all") & F.col("m_all")).select("view_id", *by)
+        everything = facts.where(some_terms & some_majors)
+        if by:
+            parts.append(all_sel.join(everything.groupBy(*by, *group).agg(total), by))
+        elif not group:
+            parts.append(all_sel.withColumn("n", everything.agg(F.sum("n")).scalar()))
+        else:
+            raise ValueError("grouped facts need at least one 'by' column")
     cols = ["view_id", *group, "n"]
-    parts = [p.select(*cols) for p in (both, terms_only, majors_only, neither)]
-    out = parts[0]
+    if not parts:
+        fields = ([sel.schema["view_id"]] + [facts.schema[g] for g in group]
+                  + [StructField("n", LongType())])
+        return facts.sparkSession.createDataFrame([], StructType(fields))
+    out = parts[0].select(*cols)
     for p in parts[1:]:
-        out = out.unionByName(p)
+        out = out.unionByName(p.select(*cols))
     return out.groupBy("view_id", *group).agg(F.sum("n").cast("long").alias("n"))
 
 
-def combination_counts(records: DataFrame, dims: Sequence[str] = DIMENSIONS) -> DataFrame:
+def combination_counts(records: DataFrame, dims: Sequence[str] = DIMENSIONS,
+                       weight: str | None = None) -> DataFrame:
     """Records per combination of the dimension labels: ``(*dims, n)``.
 
     Every exact per-view answer is a sum over this table, so the records
-    are scanned once for all views.
+    are scanned once for all views. With ``weight`` the input rows are
+    pre-aggregated.
     """
-    return records.groupBy(*dims).agg(F.count(F.lit(1)).cast("long").alias("n"))
+    measure = F.count(F.lit(1)) if weight is None else F.sum(weight)
+    return records.groupBy(*dims).agg(measure.cast("long").alias("n"))
 
 
 def selection_status(records: DataFrame, views: DataFrame,
@@ -281,7 +298,8 @@ def distribution_batch(records: DataFrame, views: DataFrame,
                        dims: Sequence[str] = DIMENSIONS,
                        limit: int = MAX_CATEGORIES,
                        threshold: int = LARGE_SELECTION_ROWS,
-                       n: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED) -> DataFrame:
+                       n: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED,
+                       combos: DataFrame | None = None) -> DataFrame:
     """The one-dimension report of every usable saved view.
 
     ``(view_id, category, n, position, pct)``: for each view whose selection
@@ -289,9 +307,12 @@ def distribution_batch(records: DataFrame, views: DataFrame,
     is one of ``dims``, the first ``limit`` labels by name (``sort_by``
     null or ``"Name"``) or by decreasing count, ``pct`` the share of the
     charted rows when percentages are on. ``records`` must carry
-    ``_row_id`` for sampled views.
+    ``_row_id`` for sampled views. ``combos`` may give the records
+    pre-aggregated (dimension labels and a weight ``n``); exact views are
+    answered from it.
     """
-    combos = materialize(combination_counts(records, dims))
+    combos = materialize(combination_counts(
+        records if combos is None else combos, dims, None if combos is None else "n"))
     ok = (_ok_views(views, combos, threshold)
           .withColumn("column_name", F.coalesce(F.col("analysis_column"), F.lit(DEFAULT_COLUMN)))
           .where(F.col("column_name").isin(list(dims))))
@@ -325,16 +346,19 @@ def cross_batch(records: DataFrame, views: DataFrame,
                 axis: int = CROSSTAB_AXIS,
                 threshold: int = LARGE_SELECTION_ROWS,
                 max_cells: int = MAX_CROSSTAB_CELLS,
-                n: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED) -> tuple[DataFrame, DataFrame]:
+                n: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED,
+                combos: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """The guarded, clipped crosstab of every usable saved view.
 
     Returns ``(cells, refused)``. ``cells``: ``(view_id, row_value,
     col_value, n)`` on the first ``axis`` labels per axis, zeros included.
     ``refused``: ``(view_id, reason)`` for views whose selection is ``ok``
     but whose crosstab is not shown: ``bad_dimension``, ``same_dimension``,
-    ``too_many_rows`` or ``too_many_cells``.
+    ``too_many_rows`` or ``too_many_cells``. ``combos`` may give the
+    records pre-aggregated, as for :func:`distribution_batch`.
     """
-    combos = materialize(combination_counts(records, dims))
+    combos = materialize(combination_counts(
+        records if combos is None else combos, dims, None if combos is None else "n"))
     ok = (_ok_views(views, combos, threshold)
           .withColumn("row_dimension", F.coalesce(F.col("cross_row"), F.lit(DEFAULT_CROSS[0])))
           .withColumn("col_dimension", F.coalesce(F.col("cross_col"), F.lit(DEFAULT_CROSS[1]))))
@@ -345,19 +369,35 @@ def cross_batch(records: DataFrame, views: DataFrame,
     ok = ok.withColumn("reason", early)
     usable = ok.where(F.col("reason").isNull())
 
-    exact_views = usable.where(~F.col("sampled"))
-    used = [(r["row_dimension"], r["col_dimension"]) for r in
-            exact_views.select("row_dimension", "col_dimension").distinct().collect()]
+    # Facts are kept per unordered pair of dimensions; a view asking for
+    # (b, a) reads the facts of (a, b) with the axes swapped.
+    order = F.create_map(*[x for i, d in enumerate(dims) for x in (F.lit(d), F.lit(i))])
+    swapped = order[F.col("row_dimension")] > order[F.col("col_dimension")]
+    exact_views = (usable.where(~F.col("sampled"))
+                   .withColumn("swapped", swapped)
+                   .withColumn("dim_a", F.when(swapped, F.col("col_dimension"))
+                               .otherwise(F.col("row_dimension")))
+                   .withColumn("dim_b", F.when(swapped, F.col("row_dimension"))
+                               .otherwise(F.col("col_dimension"))))
+    used = [(r["dim_a"], r["dim_b"]) for r in
+            exact_views.select("dim_a", "dim_b").distinct().collect()]
     if used:
         long = combos.select(TERM, MAJOR, "n", F.inline(F.array(*[
-            F.struct(F.lit(r).alias("row_dimension"), F.lit(c).alias("col_dimension"),
-                     F.col(r).alias("row_value"), F.col(c).alias("col_value"))
-            for r, c in used])))
-        facts = (long.groupBy(TERM, MAJOR, "row_dimension", "col_dimension",
-                              "row_value", "col_value")
+            F.struct(F.lit(a).alias("dim_a"), F.lit(b).alias("dim_b"),
+                     F.col(a).alias("value_a"), F.col(b).alias("value_b"))
+            for a, b in used])))
+        facts = (long.groupBy(TERM, MAJOR, "dim_a", "dim_b", "value_a", "value_b")
                  .agg(F.sum("n").alias("n")))
-        exact = match_views(exact_views, facts,
-                            by=["row_dimension", "col_dimension"])
+        by_pair = match_views(
+            exact_views.select("view_id", "t_all", "m_all", "terms", "majors", "dim_a", "dim_b"),
+            facts, by=["dim_a", "dim_b"])
+        exact = (by_pair.join(exact_views.select("view_id", "swapped"), "view_id")
+                 .select("view_id",
+                         F.when(F.col("swapped"), F.col("value_b"))
+                         .otherwise(F.col("value_a")).alias("row_value"),
+                         F.when(F.col("swapped"), F.col("value_a"))
+                         .otherwise(F.col("value_b")).alias("col_value"),
+                         "n"))
     else:
         exact = records.sparkSession.createDataFrame(
             [], "view_id long, row_value string, col_value string, n long")

@@ -153,6 +153,25 @@ def normalize_dimensions(df: DataFrame, columns: Sequence[str] | None = None,
         for c in df.columns])
 
 
+def compact(df: DataFrame, columns: Sequence[str],
+            null_label: str | None = NULL_LABEL, weight: str = "n") -> DataFrame:
+    """Records grouped by their stored values of ``columns``, as labels.
+
+    One row per distinct combination of stored values, with ``weight``
+    holding how many records it stands for; the label columns are then
+    normalised. A label depends only on the stored value, so counting this
+    table with ``weight`` gives exactly the counts over the records, while
+    labels are computed once per distinct stored value instead of once per
+    record. Spark combines the grouping on the map side, so only distinct
+    stored values are shuffled. Rows whose stored values differ only in
+    padding keep separate rows with the same labels.
+    """
+    cols = list(dict.fromkeys(columns))
+    grouped = (df.groupBy(*[df[c] for c in cols])
+               .agg(F.count(F.lit(1)).cast("long").alias(weight)))
+    return normalize_dimensions(grouped, cols, null_label)
+
+
 def categorical_columns(df: DataFrame,
                         order: Sequence[str] | None = None) -> list[str]:
     """Names of the text columns of ``df``, in ``order`` when given."""

@@ -118,25 +118,30 @@ def current_version(spark: SparkSession, root: str) -> str:
 
 # -- the combination count table -------------------------------------------
 
-def count_table(records: DataFrame, dims: Sequence[str] = DIMENSIONS) -> DataFrame:
+def count_table(records: DataFrame, dims: Sequence[str] = DIMENSIONS,
+                weight: str | None = None) -> DataFrame:
     """One row per distinct combination of the dimension labels with ``n``.
 
     Every unsampled count, distribution or crosstab over these dimensions,
     filtered on them or not, can be answered from it by summing ``n``.
+    With ``weight`` the input rows are pre-aggregated and their weights
+    are summed.
     """
+    measure = F.count(F.lit(1)) if weight is None else F.sum(weight)
     return (records.groupBy(*[records[d] for d in dims])
-            .agg(F.count(F.lit(1)).cast("long").alias("n")))
+            .agg(measure.cast("long").alias("n")))
 
 
-def keep_count_table(records: DataFrame, dims: Sequence[str] = DIMENSIONS) -> DataFrame:
+def keep_count_table(records: DataFrame, dims: Sequence[str] = DIMENSIONS,
+                     weight: str | None = None) -> DataFrame:
     """The count table, computed once and kept for later counts."""
-    return materialize(count_table(records, dims))
+    return materialize(count_table(records, dims, weight))
 
 
 def store_count_table(records: DataFrame, root: str,
-                      dims: Sequence[str] = DIMENSIONS) -> str:
+                      dims: Sequence[str] = DIMENSIONS, weight: str | None = None) -> str:
     """Publish the count table under ``root``; returns the version path."""
-    return publish(count_table(records, dims), root)
+    return publish(count_table(records, dims, weight), root)
 
 
 def read_count_table(spark: SparkSession, root: str) -> DataFrame:
