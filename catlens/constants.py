@@ -1,7 +1,8 @@
 """Names, limits and character sets shared by every catlens operator.
 
-The limits are the dashboard's defaults; every operator takes them as
-parameters, so a caller can raise them for a cluster-sized selection.
+The limits are defaults suited to an interactive dashboard; every operator
+takes them as parameters, so a caller can raise them for a cluster-sized
+selection.
 """
 
 from __future__ import annotations

@@ -194,7 +194,8 @@ class Feasibility:
 def status_expr(n_records: Column, n_cells: Column, same: Column,
                 n_dimensions: int, max_records: int | None,
                 max_cells: int | None) -> Column:
-    """First failing admission check, in the dashboard's order."""
+    """First failing admission check, in order: row limit, number of
+    dimensions, distinct axes, cell limit."""
     checks = []
     if max_records is not None:
         checks.append((n_records > max_records, "too_many_rows"))

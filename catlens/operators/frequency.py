@@ -77,7 +77,8 @@ def with_percent(charted: DataFrame, denominator: str = "shown",
 
     ``denominator="shown"`` divides by the sum over the given rows (so the
     charted bars sum to 100); ``"all"`` divides by ``total``. The division
-    comes first, then the multiplication, as the dashboard computes it.
+    comes first, then the multiplication, so every share is exactly the
+    double ``n / total * 100``.
     """
     if denominator == "shown":
         base = F.sum("n").over(Window.partitionBy())
@@ -118,9 +119,8 @@ def most_common(counts: DataFrame, sort_by: str = SORT_BY_NAME,
                 empty_label: str = "N/A") -> DataFrame:
     """Leading row of the ordered counts: ``(category, n)``.
 
-    By name this is the smallest label, as the dashboard's "most common"
-    reads the first row of the name-sorted counts; by count it is the mode,
-    ties by label. An empty input gives ``(empty_label, 0)``: an aggregate
+    By name this is the first row of the name-ordered counts, the smallest
+    label; by count it is the mode, ties by label. An empty input gives ``(empty_label, 0)``: an aggregate
     without grouping always returns one row.
     """
     if sort_by == SORT_BY_NAME:

@@ -3,7 +3,7 @@
 A *selection* maps a dimension to one of:
 
 * :data:`ALL` - every non-empty label (the "select all" default; rows with
-  an empty label drop out, as they do on the dashboard);
+  an empty label drop out);
 * a list of labels - rows whose label is exactly one of them (an empty
   list selects nothing);
 * a one-column ``DataFrame`` of labels - the same, as a semi join, for

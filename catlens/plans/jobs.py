@@ -2,8 +2,8 @@
 
 Each job takes a ``SparkSession`` and the folder holding the dataset's
 Parquet tables (``enrolment_records``, ``dashboard_views``,
-``term_calendar``) and returns a lazy ``DataFrame``. The jobs are the
-dashboard's computations with its default settings: "select all" on term
+``term_calendar``) and returns a lazy ``DataFrame``. The jobs run the
+reports with their default settings: "select all" on term
 and major, the seven dimensions, 20 charted categories, 10 x 10 crosstabs,
 10,000-row samples with seed 42.
 """
