@@ -24,6 +24,7 @@ from catlens.constants import (
     TERM,
 )
 from catlens.functions import labels as lb
+from catlens.operators import calendar as cal
 from catlens.operators import crosstab as xt
 from catlens.operators import frequency as fq
 from catlens.operators import multi
@@ -506,3 +507,24 @@ def view_stale_selections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved term and major list values that are not filter options."""
     return views.stale_selections(compacted(spark, data_dir, [TERM, MAJOR]),
                                   _views(spark, data_dir))
+
+
+# -- term calendar ---------------------------------------------------------
+
+def _calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, CALENDAR))
+
+
+def term_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Selected records per term, in the calendar's term order, with shares."""
+    counts = fq.value_counts(selected_counts(spark, data_dir), TERM, weight="n")
+    return cal.term_trend(counts, _calendar(spark, data_dir))
+
+
+def late_load_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per term, the selected records loaded more than 30 days after it started."""
+    raw = spark.read.parquet(table_path(data_dir, RECORDS))
+    k = sel.select_all(raw.select(lb.normalize_label(raw[TERM]).alias(TERM),
+                                  lb.normalize_label(raw[MAJOR]).alias(MAJOR),
+                                  raw["loaded_at"]))
+    return cal.late_loads(k, _calendar(spark, data_dir), TERM, "loaded_at", days=30)

@@ -404,3 +404,26 @@ WHERE value IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM opts o WHERE o.dimension = listed.dimension
                                        AND o.value = listed.value)
 GROUP BY 1, 2, 3"""
+
+TERM_TREND = f"""{_BASE}, c AS (
+  SELECT academic_period AS term, count(*) AS n FROM k GROUP BY 1
+), t AS (
+  SELECT c.term, cal.term_name, cal.starts_on, c.n
+  FROM c LEFT JOIN term_calendar cal ON cal.term_code = c.term
+)
+SELECT term, term_name, starts_on, CAST(n AS BIGINT) AS n,
+  CAST(row_number() OVER (ORDER BY starts_on NULLS LAST, term) AS INTEGER) AS position,
+  CAST(n AS DOUBLE) / CAST(sum(n) OVER () AS DOUBLE) * 100 AS pct
+FROM t"""
+
+LATE_LOAD_SHARE = f"""WITH k AS (
+  SELECT {_label('academic_period')} AS academic_period, loaded_at
+  FROM enrolment_records
+  WHERE {_label('academic_period')} <> '' AND {_label('major')} <> ''
+)
+SELECT cal.term_code AS term, count(*) AS n_records,
+  count(*) FILTER (WHERE k.loaded_at > cal.starts_on + INTERVAL 30 DAY) AS n_late,
+  CAST(count(*) FILTER (WHERE k.loaded_at > cal.starts_on + INTERVAL 30 DAY) AS DOUBLE)
+    / CAST(count(*) AS DOUBLE) AS late_share
+FROM k JOIN term_calendar cal ON cal.term_code = k.academic_period
+GROUP BY 1"""
