@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from catlens.constants import MAX_CATEGORIES, MAX_CROSSTAB_CELLS
+from catlens.functions.labels import normalize_label
 from catlens.operators.crosstab import feasibility_frame
 
 
@@ -117,3 +118,23 @@ def per_group_distributions(df: DataFrame, group: str, dims: Sequence[str],
               .where(F.col("position") <= limit))
     return ranked.withColumn(
         "pct", F.try_divide(F.col("n"), F.sum("n").over(part)) * 100)
+
+
+def label_variants(df: DataFrame, dims: Sequence[str], null_label: str = "None") -> DataFrame:
+    """Stored spellings that normalise to the same label.
+
+    ``(column_name, category, stored, n)``: for each dimension and each
+    label reached from more than one stored value (padding, a null beside
+    a stored ``"None"``), one row per stored value (null for a missing
+    value) with its records. Stored values are counted first, so labels
+    are computed once per distinct stored value; the window spans the
+    spellings of one label.
+    """
+    stored = (unpivot_dimensions(df, dims)
+              .groupBy("column_name", F.col("category").alias("stored"))
+              .agg(F.count(F.lit(1)).cast("long").alias("n")))
+    labelled = stored.withColumn("category", normalize_label("stored", null_label))
+    spellings = Window.partitionBy("column_name", "category")
+    return (labelled.withColumn("_spellings", F.count(F.lit(1)).over(spellings))
+            .where(F.col("_spellings") > 1)
+            .select("column_name", "category", "stored", "n"))

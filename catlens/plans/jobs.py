@@ -449,6 +449,12 @@ def per_term_distribution_reports(spark: SparkSession, data_dir: str) -> DataFra
             .select("term", "column_name", "category", "n", "position", "pct"))
 
 
+def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored spellings of each dimension that merge into one label."""
+    raw = src.scan_columns(spark, table_path(data_dir, RECORDS), DIMENSIONS)
+    return multi.label_variants(raw, DIMENSIONS)
+
+
 # -- stored tables -------------------------------------------------------------
 
 def count_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -427,3 +427,15 @@ SELECT cal.term_code AS term, count(*) AS n_records,
     / CAST(count(*) AS DOUBLE) AS late_share
 FROM k JOIN term_calendar cal ON cal.term_code = k.academic_period
 GROUP BY 1"""
+
+LABEL_VARIANTS = f"""WITH stored AS (
+  {_unpivot('enrolment_records')}
+), counted AS (
+  SELECT column_name, category AS stored, count(*) AS n FROM stored GROUP BY 1, 2
+), labelled AS (
+  SELECT column_name, {_label('stored')} AS category, stored, n,
+    count(*) OVER (PARTITION BY column_name, {_label('stored')}) AS spellings
+  FROM counted
+)
+SELECT column_name, category, stored, CAST(n AS BIGINT) AS n
+FROM labelled WHERE spellings > 1"""
