@@ -13,7 +13,6 @@ combined on the map side. Zeros are added afterwards on the label axes:
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,7 +26,6 @@ from catlens.constants import (
     PREVIEW_AXIS,
 )
 
-log = logging.getLogger(__name__)
 
 CELL_COLUMNS = ("row_value", "col_value", "n")
 

@@ -25,7 +25,6 @@ Views with the same selection share one sample.
 
 from __future__ import annotations
 
-import logging
 import math
 from collections.abc import Sequence
 
@@ -50,7 +49,6 @@ from catlens.operators.sampling import draw
 from catlens.operators.selection import options_for
 from catlens.sources.storage import materialize
 
-log = logging.getLogger(__name__)
 
 DEFAULT_COLUMN = DIMENSIONS[0]
 DEFAULT_CROSS = (DIMENSIONS[0], DIMENSIONS[1])

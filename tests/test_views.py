@@ -7,9 +7,7 @@ names and the same axis twice.
 
 from __future__ import annotations
 
-import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from catlens.constants import DIMENSIONS
 from catlens.operators import sampling as sm
