@@ -509,6 +509,20 @@ def view_cross_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells
 
 
+def view_cross_refusals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved views with a fine selection whose crosstab is refused, and why."""
+    _, refused = views.cross_batch(records(spark, data_dir, with_row_id=True),
+                                   _views(spark, data_dir),
+                                   combos=compacted(spark, data_dir, DIMENSIONS))
+    return refused
+
+
+def view_owner_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per analyst: saved views by selection status, sampled and stale ones."""
+    combos = compacted(spark, data_dir, [TERM, MAJOR])
+    return views.owner_summary(combos, _views(spark, data_dir), combos=combos)
+
+
 def view_stale_selections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved term and major list values that are not filter options."""
     return views.stale_selections(compacted(spark, data_dir, [TERM, MAJOR]),

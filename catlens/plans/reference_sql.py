@@ -439,3 +439,15 @@ LABEL_VARIANTS = f"""WITH stored AS (
 )
 SELECT column_name, category, stored, CAST(n AS BIGINT) AS n
 FROM labelled WHERE spellings > 1"""
+
+VIEW_OWNER_SUMMARY = f"""SELECT v.owner, count(*) AS n_views,
+  count(*) FILTER (WHERE st.status = 'empty_selection') AS n_empty_selection,
+  count(*) FILTER (WHERE st.status = 'no_match') AS n_no_match,
+  count(*) FILTER (WHERE st.status = 'ok') AS n_ok,
+  count(*) FILTER (WHERE st.status = 'ok' AND coalesce(v.use_sampling, false)
+                   AND st.n_matched > 110000) AS n_sampled,
+  count(*) FILTER (WHERE sl.view_id IS NOT NULL) AS n_with_stale
+FROM dashboard_views v
+LEFT JOIN ({VIEW_SELECTION_STATUS}) st ON st.view_id = v.view_id
+LEFT JOIN (SELECT DISTINCT view_id FROM ({VIEW_STALE_SELECTIONS})) sl ON sl.view_id = v.view_id
+GROUP BY v.owner"""

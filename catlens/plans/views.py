@@ -452,3 +452,31 @@ def stale_selections(records: DataFrame, views: DataFrame) -> DataFrame:
         F.col("column_name").alias("dimension"), "value")
     return values.join(opts, ["dimension", "value"], "left_anti").select(
         "view_id", "dimension", "value", "occurrences")
+
+
+def owner_summary(records: DataFrame, views: DataFrame,
+                  threshold: int = LARGE_SELECTION_ROWS,
+                  combos: DataFrame | None = None) -> DataFrame:
+    """Health of each analyst's saved views.
+
+    ``(owner, n_views, n_empty_selection, n_no_match, n_ok, n_sampled,
+    n_with_stale)``: views per status, views that would be sampled (opted
+    in and matching more than ``threshold`` records), and views holding at
+    least one stale list value. One aggregation per input; the owners'
+    rows are grouped once.
+    """
+    status = selection_status(records, views, combos)
+    stale = stale_selections(records if combos is None else combos, views) \
+        .select("view_id").distinct().withColumn("has_stale", F.lit(True))
+    per_view = (views.select("view_id", "owner",
+                             F.coalesce(F.col("use_sampling"), F.lit(False)).alias("opt_in"))
+                .join(status, "view_id", "left")
+                .join(stale, "view_id", "left"))
+    return per_view.groupBy("owner").agg(
+        F.count(F.lit(1)).alias("n_views"),
+        F.count_if(F.col("status") == "empty_selection").alias("n_empty_selection"),
+        F.count_if(F.col("status") == "no_match").alias("n_no_match"),
+        F.count_if(F.col("status") == "ok").alias("n_ok"),
+        F.count_if((F.col("status") == "ok") & F.col("opt_in")
+                   & (F.col("n_matched") > threshold)).alias("n_sampled"),
+        F.count_if(F.coalesce(F.col("has_stale"), F.lit(False))).alias("n_with_stale"))
