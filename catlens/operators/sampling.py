@@ -8,8 +8,9 @@ Taking the ``n`` smallest draws with a plain ``orderBy(u).limit(n)`` would
 send ``n`` rows from every partition into one task. Instead one aggregate
 builds a histogram of the draws over :data:`HISTOGRAM_BUCKETS` equal
 buckets (a bounded table, which also yields the row count); the cut bucket
-is where the cumulative count reaches ``n``. Only rows below the cut - about
-``n`` plus one bucket - reach the final top-``n``.
+is where the cumulative count reaches ``n``, and a large cut bucket is
+split again. Only rows below the cut - about ``n`` - reach the final
+top-``n``.
 """
 
 from __future__ import annotations
@@ -54,32 +55,57 @@ class SamplePlan:
     frame: DataFrame
 
 
+def _cut(hist: list[tuple[int, int]], n: int, before: int = 0) -> tuple[int, int] | None:
+    """First bucket where the running count (from ``before``) reaches ``n``,
+    with the count below that bucket."""
+    running = before
+    for bucket, count in hist:
+        if running + count >= n:
+            return bucket, running
+        running += count
+    return None
+
+
 def plan_sample(df: DataFrame, n: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED,
                 key: Sequence[str] | str | None = None,
-                threshold: int | None = None) -> SamplePlan:
-    """Histogram the draws once and decide what to return.
+                threshold: int | None = None,
+                max_candidates: int | None = None) -> SamplePlan:
+    """Histogram the draws and decide what to return.
 
     The input is returned whole when it has at most ``threshold`` rows
     (``threshold`` defaults to ``n``); otherwise the ``n`` rows with the
     smallest draws, ties broken by the key.
+
+    A first aggregate counts the draws in :data:`HISTOGRAM_BUCKETS` equal
+    buckets. When the bucket holding the ``n``-th draw is itself large
+    (more than ``max_candidates``, default ``max(4n, 100_000)``), a second
+    aggregate splits just that bucket as finely again, so the final top-N
+    task receives about ``n`` rows however large the input is.
     """
     key_cols = _resolve_key(df, key)
     threshold = n if threshold is None else threshold
+    max_candidates = max(4 * n, 100_000) if max_candidates is None else max_candidates
     with_draw = df.withColumn(_DRAW, draw(key_cols, seed))
-    bucket = F.floor(F.col(_DRAW) * HISTOGRAM_BUCKETS).cast("int")
-    hist = (with_draw.groupBy(bucket.alias("b")).count()
-            .orderBy("b").collect())
-    n_rows = sum(r["count"] for r in hist)
+    scaled = F.col(_DRAW) * HISTOGRAM_BUCKETS
+    coarse = [(r[0], r[1]) for r in
+              with_draw.groupBy(F.floor(scaled).cast("long").alias("b")).count()
+              .orderBy("b").collect()]
+    n_rows = sum(c for _, c in coarse)
     if n_rows <= threshold or n_rows <= n:
         return SamplePlan(n_rows, False, df)
-    running, cut = 0, HISTOGRAM_BUCKETS - 1
-    for r in hist:
-        running += r["count"]
-        if running >= n:
-            cut = r["b"]
-            break
-    bound = (cut + 1) / HISTOGRAM_BUCKETS
-    frame = (with_draw.where(F.col(_DRAW) < F.lit(bound))
+    bucket, below = _cut(coarse, n)
+    width = 1.0 / HISTOGRAM_BUCKETS
+    low, high = bucket * width, (bucket + 1) * width
+    in_bucket = dict(coarse)[bucket]
+    if in_bucket > max_candidates:
+        fine_scaled = (F.col(_DRAW) - F.lit(low)) * (HISTOGRAM_BUCKETS * HISTOGRAM_BUCKETS)
+        fine = [(r[0], r[1]) for r in
+                with_draw.where((F.col(_DRAW) >= low) & (F.col(_DRAW) < high))
+                .groupBy(F.floor(fine_scaled).cast("long").alias("b")).count()
+                .orderBy("b").collect()]
+        sub, _ = _cut(fine, n, below)
+        high = low + (sub + 1) * width / HISTOGRAM_BUCKETS
+    frame = (with_draw.where(F.col(_DRAW) < F.lit(high))
              .orderBy(_DRAW, *key_cols)
              .limit(n)
              .drop(_DRAW))

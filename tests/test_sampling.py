@@ -56,3 +56,11 @@ def test_sample_if_large_threshold(population):
 def test_needs_row_identity(spark):
     with pytest.raises(ValueError):
         sm.sample_exact(spark.range(10).select(F.col("id").alias("x")), n=5)
+
+
+def test_fine_histogram_gives_same_sample(population):
+    coarse = {r["_row_id"] for r in sm.sample_exact(population, n=1000).collect()}
+    plan = sm.plan_sample(population, n=1000, max_candidates=1)
+    assert plan.sampled and plan.n_rows == 50_000
+    fine = {r["_row_id"] for r in plan.frame.collect()}
+    assert fine == coarse
