@@ -306,11 +306,11 @@ def distribution_batch(records: DataFrame, views: DataFrame,
     null or ``"Name"``) or by decreasing count, ``pct`` the share of the
     charted rows when percentages are on. ``records`` must carry
     ``_row_id`` for sampled views. ``combos`` may give the records
-    pre-aggregated (dimension labels and a weight ``n``); exact views are
-    answered from it.
+    pre-aggregated (dimension labels and a weight ``n``, label combinations
+    may repeat); exact views are answered from it.
     """
-    combos = materialize(combination_counts(
-        records if combos is None else combos, dims, None if combos is None else "n"))
+    combos = materialize(combination_counts(records, dims) if combos is None
+                         else combos.select(*dims, "n"))
     ok = (_ok_views(views, combos, threshold)
           .withColumn("column_name", F.coalesce(F.col("analysis_column"), F.lit(DEFAULT_COLUMN)))
           .where(F.col("column_name").isin(list(dims))))
@@ -355,8 +355,8 @@ def cross_batch(records: DataFrame, views: DataFrame,
     ``too_many_rows`` or ``too_many_cells``. ``combos`` may give the
     records pre-aggregated, as for :func:`distribution_batch`.
     """
-    combos = materialize(combination_counts(
-        records if combos is None else combos, dims, None if combos is None else "n"))
+    combos = materialize(combination_counts(records, dims) if combos is None
+                         else combos.select(*dims, "n"))
     ok = (_ok_views(views, combos, threshold)
           .withColumn("row_dimension", F.coalesce(F.col("cross_row"), F.lit(DEFAULT_CROSS[0])))
           .withColumn("col_dimension", F.coalesce(F.col("cross_col"), F.lit(DEFAULT_CROSS[1]))))

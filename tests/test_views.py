@@ -12,6 +12,7 @@ import pytest
 from catlens.constants import DIMENSIONS
 from catlens.operators import sampling as sm
 from catlens.plans import views as vw
+from catlens.sources.records import compact
 
 TERMS = ["202410", "202420", "202430", "", "202410.0"]
 MAJORS = ["Bio", "Art", "art", "", "None", "Chem"]
@@ -82,11 +83,17 @@ def test_selection_status(spark, records, views):
         assert got[vid] == want, vid
 
 
+def _combos(records, weighted):
+    return compact(records.drop("_row_id"), DIMENSIONS) if weighted else None
+
+
+@pytest.mark.parametrize("weighted", [False, True])
 @pytest.mark.parametrize("threshold,n", [(110_000, 10_000), (500, 200)])
-def test_distribution_batch(spark, records, views, threshold, n):
+def test_distribution_batch(spark, records, views, threshold, n, weighted):
     pdf = records.toPandas()
     got = {}
-    for r in vw.distribution_batch(records, views, threshold=threshold, n=n).collect():
+    for r in vw.distribution_batch(records, views, threshold=threshold, n=n,
+                                   combos=_combos(records, weighted)).collect():
         got.setdefault(r["view_id"], []).append((r["position"], r["category"], r["n"], r["pct"]))
     want = {}
     for v in VIEW_ROWS:
@@ -116,10 +123,12 @@ def test_distribution_batch(spark, records, views, threshold, n):
         assert sorted(rounded) == sorted(want[vid]), vid
 
 
+@pytest.mark.parametrize("weighted", [False, True])
 @pytest.mark.parametrize("threshold,n", [(110_000, 10_000), (500, 200)])
-def test_cross_batch(spark, records, views, threshold, n):
+def test_cross_batch(spark, records, views, threshold, n, weighted):
     pdf = records.toPandas()
-    cells, refused = vw.cross_batch(records, views, threshold=threshold, n=n)
+    cells, refused = vw.cross_batch(records, views, threshold=threshold, n=n,
+                                    combos=_combos(records, weighted))
     got = {}
     for r in cells.collect():
         got.setdefault(r["view_id"], {})[(r["row_value"], r["col_value"])] = r["n"]
