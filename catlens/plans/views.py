@@ -193,8 +193,8 @@ def sample_selections(records: DataFrame, sel: DataFrame, n: int = SAMPLE_SIZE,
     """The ``n`` matched records with the smallest draws, per selection.
 
     ``sel``: one row per selection with ``sel_id``, ``t_all``, ``m_all``,
-    ``terms``, ``majors`` and ``n_matched`` (each above ``n``). Returns
-    ``(sel_id, *records columns)``.
+    ``terms``, ``majors`` and ``n_matched``. Returns ``(sel_id, *records
+    columns)``: ``min(n, n_matched)`` rows per selection.
 
     Each selection only needs records whose draw is below a cut ``tau``
     expected to hold a little more than ``n`` matches. The draws are split
@@ -202,7 +202,8 @@ def sample_selections(records: DataFrame, sel: DataFrame, n: int = SAMPLE_SIZE,
     records in its ranges - on ``(term, bucket)``, ``(major, bucket)`` or
     ``bucket`` - so candidates stay near ``n`` per selection. A selection
     whose candidates fall short of ``n`` is retried with four times the
-    cut; the last round takes every record. Records above the highest cut
+    cut; a cut of 1 takes every matched record and so is always complete,
+    and the last round uses it. Records above the highest cut
     any selection needs are filtered out before the joins.
     """
     key = [ROW_ID]
@@ -244,7 +245,9 @@ def sample_selections(records: DataFrame, sel: DataFrame, n: int = SAMPLE_SIZE,
         cand = materialize(cand)
         found = cand.groupBy("sel_id").agg(F.count(F.lit(1)).alias("_found"))
         checked = materialize(pending.join(found, "sel_id", "left").withColumn(
-            "_full", F.coalesce(F.col("_found"), F.lit(0)) >= n))
+            "_full", (F.coalesce(F.col("_found"), F.lit(0))
+                      >= F.least(F.lit(n).cast("long"), F.col("n_matched")))
+            | (F.col("_tau") >= 1.0)))
         done.append(cand.join(checked.where(F.col("_full")).select("sel_id"),
                               "sel_id", "left_semi"))
         pending = materialize(
@@ -254,7 +257,7 @@ def sample_selections(records: DataFrame, sel: DataFrame, n: int = SAMPLE_SIZE,
             break
     if not done:
         return records.sparkSession.createDataFrame(
-            [], records.withColumn("sel_id", F.lit(0).cast("long"))
+            [], records.withColumn("sel_id", F.lit(None).cast(sel.schema["sel_id"].dataType))
             .select("sel_id", *records.columns).schema)
     cand = done[0]
     for d in done[1:]:
@@ -277,11 +280,11 @@ def _shared_samples(records: DataFrame, views: DataFrame, n: int,
     """
     sig = F.sha2(F.to_json(F.struct(
         "t_all", "m_all", F.array_sort("terms"), F.array_sort("majors"))), 256)
-    keyed = views.withColumn("sel_id", F.xxhash64(sig))
+    keyed = views.withColumn("sel_id", sig)
     owners = materialize(keyed.select("view_id", "sel_id"))
     if owners.isEmpty():
         empty = records.sparkSession.createDataFrame(
-            [], records.withColumn("sel_id", F.lit(0).cast("long"))
+            [], records.withColumn("sel_id", F.lit(""))
             .select("sel_id", *records.columns).schema)
         return empty, owners
     sels = materialize(

@@ -172,3 +172,14 @@ def test_stale_selections(spark, records, views):
     assert (2, "academic_period", "202410") not in got
     assert (5, "major", "Art") not in got
     assert all(k[2] is not None for k in got)
+
+
+def test_sample_of_a_small_selection_is_the_selection(spark, records):
+    pdf = records.toPandas()
+    want = pdf[(pdf["major"] == "Chem") & (pdf["academic_period"] != "")]
+    sel = spark.createDataFrame(
+        [("s", True, False, None, ["Chem"], len(want))],
+        "sel_id string, t_all boolean, m_all boolean, terms array<string>, "
+        "majors array<string>, n_matched long")
+    got = vw.sample_selections(records, sel, n=10_000).collect()
+    assert sorted(r["_row_id"] for r in got) == sorted(want["_row_id"])
