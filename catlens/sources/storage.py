@@ -31,11 +31,12 @@ VERSIONS = "_versions"
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The session's checkpoint folder, if one is configured."""
-    ctx_dir = spark.sparkContext.getCheckpointDir()
-    if ctx_dir:
-        return ctx_dir
-    return spark.conf.get("spark.checkpoint.dir", None) or None
+    """The shared folder the session names in ``spark.checkpoint.dir``, or
+    the checkpoint folder set on its context, if either is configured."""
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured
+    return spark.sparkContext.getCheckpointDir() or None
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -59,8 +60,10 @@ def materialize(df: DataFrame) -> DataFrame:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Local sessions without one get a private temporary folder; cluster
-    sessions must configure a folder every executor can reach.
+    Published tables live here under stable names, so a rerun in a new
+    session finds the earlier versions. Local sessions without one get a
+    private temporary folder; cluster sessions must configure a folder
+    every executor can reach.
     """
     root = checkpoint_dir(spark)
     if root:
@@ -158,8 +161,13 @@ def write_normalized(normalized: DataFrame, root: str, partition: str,
     Spark writes an empty partition value as its default (null) partition;
     normalised labels are never null, so :func:`read_normalized` maps that
     partition back to the empty label.
+
+    The rows are rebalanced on the partition label before writing, so each
+    term's rows reach a few tasks and each task writes few files; adaptive
+    execution splits a term holding a large share of the rows across
+    tasks and merges small ones.
     """
-    return publish(normalized.select(*dims), root, [partition])
+    return publish(normalized.select(*dims).hint("rebalance", partition), root, [partition])
 
 
 def read_normalized(spark: SparkSession, root: str, partition: str,
