@@ -329,8 +329,12 @@ def _term_gender_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crosstab_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Term by gender counts over every observed label pair, zeros included."""
-    return xt.dense_cells(_term_gender_pairs(spark, data_dir))
+    """Term by gender counts over every observed label pair, zeros included.
+
+    The pair counts are computed once and kept: the pivot first reads
+    them for the column labels, then again for the cells.
+    """
+    return xt.dense_cells(storage.materialize(_term_gender_pairs(spark, data_dir)))
 
 
 def crosstab_clip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -340,7 +344,7 @@ def crosstab_clip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crosstab_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The term by gender crosstab as a matrix, rows and columns sorted."""
-    return xt.wide(crosstab_cells(spark, data_dir))
+    return xt.wide(storage.materialize(crosstab_cells(spark, data_dir)))
 
 
 def crosstab_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -355,7 +359,7 @@ def crosstab_transposed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crosstab_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-left 5 x 5 of the term by gender crosstab when it exceeds 100 cells."""
-    return xt.preview(crosstab_cells(spark, data_dir))
+    return xt.preview(storage.materialize(crosstab_cells(spark, data_dir)))
 
 
 def crosstab_columns_by_total(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -383,7 +387,10 @@ def stacked_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The guarded term by gender report, clipped to 10 x 10."""
-    _, frame = reports.cross_report(selected_counts(spark, data_dir, GENDER), TERM, GENDER,
+    # The admission check and the cells both read the compacted records,
+    # which hold one row per distinct stored (term, major, gender).
+    compacted_k = storage.materialize(selected_counts(spark, data_dir, GENDER))
+    _, frame = reports.cross_report(compacted_k, TERM, GENDER,
                                     max_cells=MAX_CROSSTAB_CELLS,
                                     n_dimensions=len(DIMENSIONS), weight="n")
     return frame
