@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 BROADCAST_LIMIT_ROWS = 100_000
 
 
-def _lookup(calendar: DataFrame) -> DataFrame:
-    """The calendar, broadcast when it is small enough to ship to every task."""
-    return F.broadcast(calendar) if calendar.count() <= BROADCAST_LIMIT_ROWS else calendar
+def lookup(table: DataFrame, max_rows: int = BROADCAST_LIMIT_ROWS) -> DataFrame:
+    """A lookup table, broadcast only after counting shows it is small.
+
+    Above ``max_rows`` it is returned as is and joins shuffle both sides.
+    """
+    return F.broadcast(table) if table.count() <= max_rows else table
 
 
 def term_trend(term_counts: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -27,7 +30,7 @@ def term_trend(term_counts: DataFrame, calendar: DataFrame) -> DataFrame:
     label); ``pct`` is each term's share of all counted records. The
     numbering window covers the term labels only.
     """
-    terms = _lookup(calendar.select(F.col("term_code").alias("term"), "term_name", "starts_on"))
+    terms = lookup(calendar.select(F.col("term_code").alias("term"), "term_name", "starts_on"))
     joined = term_counts.withColumnRenamed("category", "term").join(terms, "term", "left")
     order = Window.orderBy(F.col("starts_on").asc_nulls_last(), F.col("term"))
     return joined.select(
@@ -45,7 +48,7 @@ def late_loads(records: DataFrame, calendar: DataFrame, term: str = "academic_pe
     is after midnight of ``starts_on + days``. Terms missing from the
     calendar have no start date and are left out.
     """
-    terms = _lookup(calendar.select(F.col("term_code").alias(term), "starts_on"))
+    terms = lookup(calendar.select(F.col("term_code").alias(term), "starts_on"))
     late = F.col(loaded_at) > F.date_add(F.col("starts_on"), days)
     return (records.join(terms, term)
             .groupBy(F.col(term).alias("term"))

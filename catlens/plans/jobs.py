@@ -192,11 +192,9 @@ def filter_terms_by_year(spark: SparkSession, data_dir: str, year: int = 2024) -
     calendar = spark.read.parquet(table_path(data_dir, CALENDAR))
     codes = (calendar.where(F.col("calendar_year") == year)
              .select(F.col("term_code").alias(TERM)).distinct())
-    n_codes = codes.count()
-    side = F.broadcast(codes) if n_codes <= 100_000 else codes
     kept = (records(spark, data_dir)
             .where(F.col(MAJOR) != "")
-            .join(side, TERM, "left_semi"))
+            .join(cal.lookup(codes), TERM, "left_semi"))
     return _dims(kept)
 
 
