@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
+from catlens.constants import DIMENSIONS
 from catlens.operators import sampling as sm
+from catlens.plans import jobs
 
 
 @pytest.fixture(scope="module")
@@ -64,3 +68,17 @@ def test_fine_histogram_gives_same_sample(population):
     assert plan.sampled and plan.n_rows == 50_000
     fine = {r["_row_id"] for r in plan.frame.collect()}
     assert fine == coarse
+
+
+def test_sample_of_selected_records_keeps_label_shares(spark, sf_mid):
+    k = jobs.filter_select_all(spark, sf_mid).toPandas()
+    sample = jobs.sample_exact(spark, sf_mid).toPandas()
+    assert len(sample) == min(10_000, len(k))
+    for d in DIMENSIONS:
+        population = k[d].value_counts(normalize=True)
+        drawn = sample[d].value_counts(normalize=True)
+        for label, share in population.items():
+            assert abs(drawn.get(label, 0.0) - share) <= 0.02, (d, label)
+    k_rows = Counter(map(tuple, k.itertuples(index=False)))
+    s_rows = Counter(map(tuple, sample.itertuples(index=False)))
+    assert all(k_rows[row] >= n for row, n in s_rows.items())
