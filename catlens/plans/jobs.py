@@ -11,6 +11,7 @@ and major, the seven dimensions, 20 charted categories, 10 x 10 crosstabs,
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -62,7 +63,7 @@ def selected(spark: SparkSession, data_dir: str, with_row_id: bool = False) -> D
     return sel.select_all(records(spark, data_dir, with_row_id))
 
 
-def compacted(spark: SparkSession, data_dir: str, columns) -> DataFrame:
+def compacted(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
     """Records grouped by their stored values of ``columns``, as labels
     with a weight ``n`` (see :func:`catlens.sources.records.compact`).
 
