@@ -18,7 +18,6 @@ import uuid
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -39,24 +38,6 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir() or None
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage.
-
-    Uses a reliable checkpoint when the session has a checkpoint folder;
-    otherwise persists to memory and disk, which Spark recomputes from
-    lineage if an executor is lost.
-    """
-    spark = df.sparkSession
-    root = checkpoint_dir(spark)
-    if root:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(root)
-        return df.checkpoint(eager=True)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept
-
-
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -66,13 +47,25 @@ def shared_root(spark: SparkSession) -> str:
     every executor can reach.
     """
     root = checkpoint_dir(spark)
-    if root:
-        return root.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
+    if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
         root = tempfile.mkdtemp(prefix="catlens-")
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
-        return root
-    raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
+    return root.rstrip("/")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage.
+
+    The rows go to a reliable checkpoint in the shared folder, so a lost
+    executor costs a re-read. Spark removes the files once the frame is no
+    longer referenced if ``spark.cleaner.referenceTracking.cleanCheckpoints``
+    is set.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def table_root(spark: SparkSession, name: str) -> str:
