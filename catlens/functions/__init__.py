@@ -1,25 +1 @@
-"""Scalar column expressions for labels and display text."""
-
-from catlens.functions.labels import (
-    bar_label,
-    format_count,
-    normalize_label,
-    percent_text,
-    plain_count,
-    prefix_label,
-    round_percent,
-    strip_label,
-    to_label,
-)
-
-__all__ = [
-    "bar_label",
-    "format_count",
-    "normalize_label",
-    "percent_text",
-    "plain_count",
-    "prefix_label",
-    "round_percent",
-    "strip_label",
-    "to_label",
-]
+"""Column functions for labels."""

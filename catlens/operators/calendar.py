@@ -2,7 +2,7 @@
 order, and how late records arrive after their term starts.
 
 The calendar is a lookup with one row per term code; it does not grow
-with the records, so it is broadcast once its size is checked.
+with the records, so Spark broadcasts it by its size.
 """
 
 from __future__ import annotations
@@ -10,17 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT_ROWS = 100_000
-
-
-def lookup(table: DataFrame, max_rows: int = BROADCAST_LIMIT_ROWS) -> DataFrame:
-    """A lookup table, broadcast only after counting shows it is small.
-
-    Above ``max_rows`` it is returned as is and joins shuffle both sides.
-    """
-    return F.broadcast(table) if table.count() <= max_rows else table
-
-
 def term_trend(term_counts: DataFrame, calendar: DataFrame) -> DataFrame:
     """Records per term label in calendar order.
 
@@ -30,7 +19,7 @@ def term_trend(term_counts: DataFrame, calendar: DataFrame) -> DataFrame:
     label); ``pct`` is each term's share of all counted records. The
     numbering window covers the term labels only.
     """
-    terms = lookup(calendar.select(F.col("term_code").alias("term"), "term_name", "starts_on"))
+    terms = calendar.select(F.col("term_code").alias("term"), "term_name", "starts_on")
     joined = term_counts.withColumnRenamed("category", "term").join(terms, "term", "left")
     order = Window.orderBy(F.col("starts_on").asc_nulls_last(), F.col("term"))
     return joined.select(
@@ -48,7 +37,7 @@ def late_loads(records: DataFrame, calendar: DataFrame, term: str = "academic_pe
     is after midnight of ``starts_on + days``. Terms missing from the
     calendar have no start date and are left out.
     """
-    terms = lookup(calendar.select(F.col("term_code").alias(term), "starts_on"))
+    terms = calendar.select(F.col("term_code").alias(term), "starts_on")
     late = F.col(loaded_at) > F.date_add(F.col("starts_on"), days)
     return (records.join(terms, term)
             .groupBy(F.col(term).alias("term"))

@@ -6,9 +6,8 @@ combined on the map side. Zeros are added afterwards on the label axes:
 
 * clipped tables keep the first ``k`` labels per axis; both axes are
   ``limit(k)`` relations, so the grid has at most ``k * k`` cells;
-* unclipped tables are pivoted, with the column labels as pivot values;
-  Spark refuses more than ``spark.sql.pivotMaxValues`` of them, and callers
-  check the cell limit with :func:`feasibility` first.
+* unclipped tables pair every row label with every column label, however
+  many there are; callers check the cell limit with :func:`feasibility` first.
 """
 
 from __future__ import annotations
@@ -69,27 +68,18 @@ def clipped_cells(pairs: DataFrame, max_rows: int = CROSSTAB_AXIS,
                     F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")))
 
 
-def dense_cells(pairs: DataFrame) -> DataFrame:
+def dense_cells(pairs: DataFrame, max_rows: int | None = None,
+                max_cols: int | None = None) -> DataFrame:
     """The whole matrix: every observed row label with every observed
-    column label, zeros included.
+    column label, zeros included; optionally the first labels of an axis only.
 
-    Spark's pivot finds the column labels (at most
-    ``spark.sql.pivotMaxValues``) and spreads each row label's counts over
-    them; the wide rows are then unpivoted. Pivot columns are renamed by
-    position, so labels such as ``X``/``x`` or ``""`` never clash.
+    The product of the two label lists is the result's own size. The counts
+    join it on both labels.
     """
-    wide = pairs.groupBy("row_value").pivot("col_value").agg(F.first("n"))
-    labels = wide.columns[1:]
-    if not labels:
-        return pairs
-    slots = [f"c{i}" for i in range(len(labels))]
-    wide = wide.toDF("row_value", *slots)
-    long = wide.unpivot("row_value", slots, "slot", "n")
-    label_of = F.element_at(
-        F.array(*[F.lit(x) for x in labels]),
-        F.substring(F.col("slot"), 2, 10).cast("int") + 1)
-    return long.select("row_value", label_of.alias("col_value"),
-                       F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"))
+    grid = _axis(pairs, "row_value", max_rows).crossJoin(_axis(pairs, "col_value", max_cols))
+    return (grid.join(pairs.select(*CELL_COLUMNS), ["row_value", "col_value"], "left")
+            .select("row_value", "col_value",
+                    F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")))
 
 
 def crosstab_cells(df: DataFrame, row: str, col: str,
@@ -101,11 +91,9 @@ def crosstab_cells(df: DataFrame, row: str, col: str,
     labels (see :func:`clipped_cells`); without, the whole matrix is built.
     """
     pairs = pair_counts(df, row, col, weight)
-    if max_rows is None and max_cols is None:
-        return dense_cells(pairs)
-    return clipped_cells(pairs,
-                         max_rows if max_rows is not None else 1 << 30,
-                         max_cols if max_cols is not None else 1 << 30)
+    if max_rows is None or max_cols is None:
+        return dense_cells(pairs, max_rows, max_cols)
+    return clipped_cells(pairs, max_rows, max_cols)
 
 
 def clip(cells: DataFrame, max_rows: int = CROSSTAB_AXIS,
@@ -146,17 +134,14 @@ def columns_by_total(cells: DataFrame) -> DataFrame:
         Window.orderBy(F.col("total").desc(), F.col("col_value"))))
 
 
-def wide(cells: DataFrame, max_cols: int = 10_000) -> DataFrame:
+def wide(cells: DataFrame) -> DataFrame:
     """Cells as a matrix: one row per row label, one column per column label.
 
-    Column labels are collected (at most ``max_cols``) to name the columns;
-    empty labels become ``(blank)`` and names that would clash ignoring case
+    Column labels are collected to name the columns; empty labels become ``(blank)`` and names that would clash ignoring case
     get a ``#k`` suffix. Rows are sorted by label.
     """
     labels = [r[0] for r in cells.select("col_value").distinct()
-              .orderBy("col_value").limit(max_cols + 1).collect()]
-    if len(labels) > max_cols:
-        raise ValueError(f"more than {max_cols} column labels")
+              .orderBy("col_value").collect()]
     names, seen = ["row_value"], {"row_value"}
     for label in labels:
         name = label if label != "" else "(blank)"
@@ -207,11 +192,12 @@ def status_expr(n_records: Column, n_cells: Column, same: Column,
     return expr
 
 
-def feasibility_frame(df: DataFrame, pairs: list[tuple[str, str]],
+def feasibility_frame(df: DataFrame | None, pairs: list[tuple[str, str]],
                       n_dimensions: int = 7,
                       max_records: int | None = LARGE_SELECTION_ROWS,
                       max_cells: int | None = MAX_CROSSTAB_CELLS,
-                      weight: str | None = None) -> DataFrame:
+                      weight: str | None = None,
+                      label_counts: DataFrame | None = None) -> DataFrame:
     """Admission checks for several (row, col) pairs.
 
     One row per pair: ``row_dimension``, ``col_dimension``, ``n_records``,
@@ -222,15 +208,20 @@ def feasibility_frame(df: DataFrame, pairs: list[tuple[str, str]],
     The records are unpivoted into ``(dimension, label)`` rows and counted
     per label, which Spark combines on the map side; the per-dimension
     label counts and the record total then come from that small table, so
-    no record is expanded once per distinct count.
+    no record is expanded once per distinct count. ``label_counts`` may give
+    that table as ``(column_name, category, n)``; ``df`` is not read then.
     """
     dims = list(dict.fromkeys([d for p in pairs for d in p]))
-    measure = F.count(F.lit(1)) if weight is None else F.sum("_w")
-    extra = [] if weight is None else [df[weight].alias("_w")]
-    labels = (df.select(*extra, F.inline(F.array(*[
-        F.struct(F.lit(i).alias("_dim"), df[d].alias("_label")) for i, d in enumerate(dims)])))
-        .groupBy("_dim", "_label").agg(measure.alias("_n"))
-        .where(F.col("_n") > 0))
+    if label_counts is None:
+        measure = F.count(F.lit(1)) if weight is None else F.sum("_w")
+        extra = [] if weight is None else [df[weight].alias("_w")]
+        labels = (df.select(*extra, F.inline(F.array(*[
+            F.struct(F.lit(i).alias("_dim"), df[d].alias("_label")) for i, d in enumerate(dims)])))
+            .groupBy("_dim", "_label").agg(measure.alias("_n"))
+            .where(F.col("_n") > 0))
+    else:
+        place = F.array_position(F.array(*map(F.lit, dims)), F.col("column_name")) - 1
+        labels = label_counts.select(place.alias("_dim"), F.col("n").alias("_n"))
     agg = labels.agg(
         F.coalesce(F.sum(F.when(F.col("_dim") == 0, F.col("_n"))), F.lit(0))
         .cast("long").alias("_records"),

@@ -43,6 +43,17 @@ def dimension_distributions(df: DataFrame, dims: Sequence[str],
     return out if weight is None else out.where(F.col("n") > 0)
 
 
+def stored_distributions(df: DataFrame, dims: Sequence[str]) -> DataFrame:
+    """:func:`dimension_distributions` of text columns as stored.
+
+    Stored values are counted first, with map-side combining, and only the few
+    different ones become labels. No exchange holds more than one dimension.
+    """
+    stored = dimension_distributions(df, dims)
+    return (stored.select("column_name", normalize_label(F.col("category")).alias("category"), "n")
+            .groupBy("column_name", "category").agg(F.sum("n").alias("n")))
+
+
 def ordered_pairs(dims: Sequence[str]) -> list[tuple[str, str]]:
     """Every ordered pair of dimensions, each with itself included."""
     return [(r, c) for r in dims for c in dims]

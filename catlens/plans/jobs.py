@@ -195,7 +195,7 @@ def filter_terms_by_year(spark: SparkSession, data_dir: str, year: int = 2024) -
              .select(F.col("term_code").alias(TERM)).distinct())
     kept = (records(spark, data_dir)
             .where(F.col(MAJOR) != "")
-            .join(cal.lookup(codes), TERM, "left_semi"))
+            .join(codes, TERM, "left_semi"))
     return _dims(kept)
 
 
@@ -421,23 +421,23 @@ def sampled_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gender by age group counts over the 10,000-record sample, zeros included."""
-    return xt.dense_cells(xt.pair_counts(sample_exact(spark, data_dir), GENDER, AGE_GROUP))
-
+    pairs = storage.materialize(xt.pair_counts(sample_exact(spark, data_dir), GENDER, AGE_GROUP))
+    return xt.dense_cells(pairs)
 
 
 # -- many dimensions at once ------------------------------------------------
 
 def all_dimension_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequencies of all seven dimensions over the selected records, one job."""
-    return multi.dimension_distributions(selected_counts(spark, data_dir, *DIMENSIONS),
-                                         DIMENSIONS, weight="n")
+    raw = src.scan_columns(spark, table_path(data_dir, RECORDS), DIMENSIONS)
+    kept = raw.where((lb.normalize_label(raw[TERM]) != "") & (lb.normalize_label(raw[MAJOR]) != ""))
+    return multi.stored_distributions(kept, DIMENSIONS)
 
 
 def all_pair_feasibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crosstab admission checks for all 49 ordered dimension pairs."""
-    return xt.feasibility_frame(selected_counts(spark, data_dir, *DIMENSIONS),
-                                multi.ordered_pairs(DIMENSIONS),
-                                n_dimensions=len(DIMENSIONS), weight="n")
+    return xt.feasibility_frame(None, multi.ordered_pairs(DIMENSIONS), len(DIMENSIONS),
+                                label_counts=all_dimension_distributions(spark, data_dir))
 
 
 def all_pair_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -463,27 +463,34 @@ def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- stored tables -------------------------------------------------------------
 
+def stored_count_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dataset's published count table; made again if the records are newer."""
+    root = storage.table_root(spark, "count_table", data_dir)
+    made = storage.last_change(spark, root)
+    if made is None or made < storage.last_change(spark, table_path(data_dir, RECORDS)):
+        return count_table(spark, data_dir)
+    return storage.read_count_table(spark, root)
+
+
 def count_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records per combination of the seven labels, kept for later counts."""
-    return storage.keep_count_table(compacted(spark, data_dir, DIMENSIONS), DIMENSIONS,
-                                    weight="n")
+    """Records per combination of the seven labels, published for later counts."""
+    root = storage.table_root(spark, "count_table", data_dir)
+    return spark.read.parquet(storage.store_count_table(
+        compacted(spark, data_dir, DIMENSIONS), root, DIMENSIONS, weight="n"))
 
 
 def reports_from_count_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven distributions over the selected records, answered from the
     stored count table rather than the records."""
-    root = storage.table_root(spark, "count_table")
-    storage.store_count_table(compacted(spark, data_dir, DIMENSIONS), root, DIMENSIONS,
-                              weight="n")
-    stored = storage.read_count_table(spark, root)
-    return multi.dimension_distributions(sel.select_all(stored), DIMENSIONS, weight="n")
+    stored = sel.select_all(stored_count_table(spark, data_dir))
+    return multi.dimension_distributions(stored, DIMENSIONS, weight="n")
 
 
 def write_normalized_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the normalised records partitioned by term, and read them back."""
-    root = storage.table_root(spark, "normalized_records")
-    storage.write_normalized(records(spark, data_dir), root, TERM, DIMENSIONS)
-    return storage.read_normalized(spark, root, TERM, DIMENSIONS)
+    root = storage.table_root(spark, "normalized_records", data_dir)
+    version = storage.write_normalized(records(spark, data_dir), root, TERM, DIMENSIONS)
+    return storage.read_normalized(spark, root, TERM, DIMENSIONS, version)
 
 
 # -- saved views -----------------------------------------------------------

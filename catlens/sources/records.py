@@ -34,6 +34,10 @@ SOURCE_STATUS_SCHEMA = StructType([
 ])
 
 
+#: Copies of one repeated record that are expanded from one row.
+COPIES_AT_ONCE = 10_000
+
+
 class SourceError(ValueError):
     """Raised when a record source fails validation."""
 
@@ -67,18 +71,25 @@ def scan_columns(spark: SparkSession, path: str,
                  with_row_id: bool = False) -> DataFrame:
     """Read the named columns of a Parquet dataset, values as stored.
 
-    With ``with_row_id`` a stable row identity is attached as ``_row_id``:
-    the file name and the row's index inside that file. It does not depend
-    on how Spark splits or shuffles the data, which makes samples drawn from
-    it repeatable.
+    With ``with_row_id`` every record gets a unique identity ``_row_id``: a
+    hash of all its stored columns and a copy number among exact repeats. It
+    does not depend on files, folders or partitions, so samples drawn from it
+    are the same for the same records. Repeats are counted with map-side
+    combining and then expanded again, so no task has to number them.
     """
     df = spark.read.parquet(path)
-    cols = [df[c] for c in columns]
-    if with_row_id:
-        cols.append(F.concat_ws(
-            ":", F.col("_metadata.file_name"),
-            F.col("_metadata.row_index").cast("string")).alias(ROW_ID))
-    return df.select(*cols)
+    if not with_row_id:
+        return df.select(*[df[c] for c in columns])
+    stored = [df[c] for c in sorted(df.columns)]
+    stored += [c.isNull() for c in stored]
+    content = F.concat_ws(":", *[F.hex(F.xxhash64(F.lit(k), *stored)) for k in (0, 1)])
+    repeats = (df.select(*[df[c] for c in columns], content.alias(ROW_ID))
+               .groupBy(*columns, ROW_ID).agg(F.count(F.lit(1)).alias("_copies")))
+    first = F.explode(F.sequence(F.lit(0), F.col("_copies") - 1, F.lit(COPIES_AT_ONCE)))
+    last = F.least(F.col("_first") + COPIES_AT_ONCE, F.col("_copies")) - 1
+    return (repeats.select("*", first.alias("_first"))
+            .select(*columns, ROW_ID, F.explode(F.sequence("_first", last)).alias("_copy"))
+            .select(*columns, F.concat_ws(":", ROW_ID, "_copy").alias(ROW_ID)))
 
 
 def check_source(spark: SparkSession, path: str,

@@ -12,12 +12,14 @@ version.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import tempfile
 import uuid
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -68,9 +70,19 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def table_root(spark: SparkSession, name: str) -> str:
-    """Stable location of a published table ``name`` in the shared folder."""
-    return f"{shared_root(spark)}/catlens/{name}"
+def table_root(spark: SparkSession, name: str, source: str) -> str:
+    """Stable location of the table ``name`` made from ``source``, in the shared folder."""
+    dataset = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_root(spark)}/catlens/{dataset}/{name}"
+
+
+def last_change(spark: SparkSession, path: str) -> datetime | None:
+    """When a file under ``path`` was last written; no file is opened. None if there is none."""
+    try:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+        return files.agg(F.max("modificationTime")).first()[0]
+    except AnalysisException:
+        return None
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -78,18 +90,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/catlens-scratch/{name}-{uuid.uuid4().hex}"
 
 
-def publish(df: DataFrame, root: str, partition_by: Sequence[str] = (),
-            version_prefix: str | None = None) -> str:
+def publish(df: DataFrame, root: str, partition_by: Sequence[str] = ()) -> str:
     """Write ``df`` as a new version under ``root`` and make it current.
 
     The version's data is written first; only then is its pointer added,
     so readers never see a half-written table. Nothing is deleted: each
-    run adds a new version folder and a new pointer. Versions order by
-    ``version_prefix`` (default: the UTC time). Returns the version path.
+    run adds a new version folder and a new pointer. Versions order by the
+    UTC time of publication. Returns the version path.
     """
     spark = df.sparkSession
-    prefix = version_prefix or datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    version = f"{prefix}-{uuid.uuid4().hex[:8]}"
+    version = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     base = root.rstrip("/")
     path = f"{base}/data/v={version}"
     writer = df.write.mode("errorifexists")
@@ -128,12 +138,6 @@ def count_table(records: DataFrame, dims: Sequence[str] = DIMENSIONS,
             .agg(measure.cast("long").alias("n")))
 
 
-def keep_count_table(records: DataFrame, dims: Sequence[str] = DIMENSIONS,
-                     weight: str | None = None) -> DataFrame:
-    """The count table, computed once and kept for later counts."""
-    return materialize(count_table(records, dims, weight))
-
-
 def store_count_table(records: DataFrame, root: str,
                       dims: Sequence[str] = DIMENSIONS, weight: str | None = None) -> str:
     """Publish the count table under ``root``; returns the version path."""
@@ -164,14 +168,14 @@ def write_normalized(normalized: DataFrame, root: str, partition: str,
 
 
 def read_normalized(spark: SparkSession, root: str, partition: str,
-                    dims: Sequence[str] = DIMENSIONS) -> DataFrame:
-    """Read the current normalised table with every label as text.
+                    dims: Sequence[str] = DIMENSIONS, version: str | None = None) -> DataFrame:
+    """Read the current normalised table, or the ``version`` at that path, with every label as text.
 
     The schema is given, so partition values such as ``202410`` stay text,
     and filters on the partition label prune folders.
     """
     schema = StructType([StructField(d, StringType()) for d in dims])
-    df = spark.read.schema(schema).parquet(current_version(spark, root))
+    df = spark.read.schema(schema).parquet(version or current_version(spark, root))
     return df.select(*[
         F.coalesce(df[d], F.lit("")).alias(d) if d == partition else df[d]
         for d in dims])

@@ -60,7 +60,7 @@ def start_count_table_stream(spark: SparkSession, source_dir: str, schema: Struc
     counts = running_counts(reader.parquet(source_dir), dims)
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
-        publish(batch, sink_root, version_prefix=f"{batch_id:012d}")
+        publish(batch, sink_root)
         log.info("count table batch %d published", batch_id)
 
     writer = (counts.writeStream
