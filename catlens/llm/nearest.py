@@ -31,8 +31,8 @@ BLOCK = 4096
 def neighbours(x: np.ndarray, k: int) -> np.ndarray:
     """The k nearest other rows of every row."""
     k, out = min(k, len(x) - 1), []
-    for i in range(0, len(x), 1024):
-        d = (x**2).sum(1) - 2 * x[i : i + 1024] @ x.T
+    for i in range(0, len(x), 128):
+        d = (x**2).sum(1) - 2 * x[i : i + 128] @ x.T
         d[np.arange(len(d)), np.arange(i, i + len(d))] = np.inf
         out.append(np.argpartition(d, k - 1, 1)[:, :k] if k else np.zeros((len(d), 0), int))
     return np.concatenate(out)
