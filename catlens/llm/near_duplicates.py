@@ -24,6 +24,7 @@ weights link as well.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -174,11 +175,20 @@ def _signed(docs: DataFrame, frequency, id_col: str, text_col: str) -> DataFrame
     return docs.select(id_col, text_col).where(F.col(id_col).isNotNull()).mapInArrow(run, f"doc {kind}, digest binary, buckets array<long>")
 
 
+def packed(found: tuple[np.ndarray, np.ndarray]) -> tuple[bytes, bytes]:
+    """A weighted set in a third of the space: half of each hash, and the weights, most of which are 1, compressed."""
+    return (found[0] >> _U(32)).astype(np.uint32).tobytes(), zlib.compress(found[1].tobytes(), 1)
+
+
+def unpacked(shingles: bytes, weights: bytes) -> tuple[np.ndarray, np.ndarray]:
+    return np.frombuffer(shingles, np.uint32), np.frombuffer(zlib.decompress(weights), np.float32)
+
+
 def _sets(docs: DataFrame, frequency) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [weighted_set(x.as_py(), frequency.value) for x in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array([x[k].tobytes() for x in sets], pa.binary()) for k in (0, 1))],
+            sets = [packed(weighted_set(x.as_py(), frequency.value)) for x in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array([x[k] for x in sets], pa.binary()) for k in (0, 1))],
                                              names=["doc", "shingles", "weights"])
 
     return docs.mapInArrow(run, f"doc {docs.schema['doc'].dataType.simpleString()}, shingles binary, weights binary")
@@ -196,7 +206,7 @@ def _alike(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            held = [max(similarity(*((np.frombuffer(row[k].as_py(), np.uint64), np.frombuffer(row[k + 1].as_py(), np.float32)) for k in (0, 2)))) >= threshold
+            held = [max(similarity(*(unpacked(row[k].as_py(), row[k + 1].as_py()) for k in (0, 2)))) >= threshold
                     for row in zip(*batch.columns[2:], strict=True)]
             yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["leader", "doc"]).filter(pa.array(held, pa.bool_()))
 
@@ -228,7 +238,7 @@ def group(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_
     group_of = classes.limit(0).select(F.col("doc").alias("node"), F.col("doc").alias("component"))
     pending = materialize(_open(classes.select("doc", F.explode("buckets").alias("bucket")).distinct(), group_of))
     texts = docs.select(F.col(id_col).alias("doc"), text_col).join(pending.select("doc").distinct(), "doc")
-    sets = materialize(_sets(texts, frequency).dropDuplicates(["doc"]))
+    sets = materialize(_sets(texts.dropDuplicates(["doc"]), frequency))
     links, leaders = group_of.toDF("a", "b"), 1
     while not pending.isEmpty():
         outside = pending.where("largest is null or component != largest")
