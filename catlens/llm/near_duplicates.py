@@ -176,8 +176,12 @@ def _signed(docs: DataFrame, frequency, id_col: str, text_col: str) -> DataFrame
 
 
 def packed(found: tuple[np.ndarray, np.ndarray]) -> tuple[bytes, bytes]:
-    """A weighted set in a third of the space: half of each hash, and the weights, most of which are 1, compressed."""
-    return (found[0] >> _U(32)).astype(np.uint32).tobytes(), zlib.compress(found[1].tobytes(), 1)
+    """A weighted set in a third of the space: half of each hash, and the weights, most of which are 1, compressed.
+
+    Shingles of a text that agree in that half become one, with their weights added.
+    """
+    half, first = np.unique((found[0] >> _U(32)).astype(np.uint32), return_index=True)
+    return half.tobytes(), zlib.compress(np.add.reduceat(found[1], first).tobytes(), 1)
 
 
 def unpacked(shingles: bytes, weights: bytes) -> tuple[np.ndarray, np.ndarray]:

@@ -49,6 +49,15 @@ def test_draws_agree_as_often_as_sets_are_similar():
     assert abs(np.mean(agreed) - np.mean(similar)) < 0.04
 
 
+def test_packed_sets_stay_sets():
+    one = np.array([5, 1 << 33, (1 << 33) + 7, 1 << 40], np.uint64), np.array([1, 0.75, 1, 2], np.float32)
+    shingle, weight = near_duplicates.unpacked(*near_duplicates.packed(one))
+    assert (shingle.tolist(), weight.tolist()) == ([0, 2, 256], [1, 1.75, 2])
+    assert near_duplicates.similarity((shingle, weight), (shingle[1:], weight[1:])) == (3.75 / 4.75, 2 / 3)
+    none = near_duplicates.unpacked(*near_duplicates.packed((one[0][:0], one[1][:0])))
+    assert [len(x) for x in none] == [0, 0]
+
+
 def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(50)] + [(60, 61), (61, 60), (70, 70)], "a long, b long")
     assert {(r.node, r.component) for r in components(edges).collect()} == {(i, 0) for i in range(51)} | {(60, 60), (61, 60)}
