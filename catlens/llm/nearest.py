@@ -1,6 +1,6 @@
 """Approximate nearest neighbours over learned partitions.
 
-On a bounded sample, a graph joins each vector with its nearest neighbours.
+On a bounded sample of different vectors, a graph joins each with its nearest neighbours.
 The graph is cut into parts of equal size with few edges between them, and a
 small network learns in which parts the neighbours of a vector lie. It then
 puts every vector of the table into its most probable part, and sends a query
@@ -81,7 +81,11 @@ class Router:
 
 
 def learn(x: np.ndarray, parts: int = 32, k: int = 10, recall: float = 0.95, epochs: int = 30) -> Router:
-    """A router fitted on the rows of x; parts are fewer where there are few rows."""
+    """A router fitted on the rows of x, in any order; parts are fewer where there are few rows.
+
+    The rows should differ: copies find each other in one part, which says
+    nothing about how many parts other vectors need.
+    """
     r = np.random.default_rng(5)
     while parts > 1 and len(x) < 64 * parts:
         parts //= 2
@@ -90,6 +94,7 @@ def learn(x: np.ndarray, parts: int = 32, k: int = 10, recall: float = 0.95, epo
     router = Router(w, scale)
     if parts == 1:
         return router
+    x = r.permutation(x)
     fitted = x[: len(x) * 4 // 5]
     graph = neighbours(fitted, k)
     part = balanced_parts(fitted, graph, parts)
@@ -180,7 +185,7 @@ def search(vectors: DataFrame, asked, k: int = 10, id_col: str = "vec_id", vecto
     rows = vectors.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("vec"), F.col(vector_col).alias("vector"), F.coalesce(asked, F.lit(False)).alias("asked"))
     good = materialize(of_usual_size(rows, "vector"))
-    router = learn(sample(good, "vector", fitted_on))
+    router = learn(sample(good.select("vector").distinct(), "vector", fitted_on))
     placed = materialize(_placed(good, router, 1))
     queries = good.where("asked")
     found = materialize(_matched(_placed(queries, router, router.probes), placed, k))

@@ -133,6 +133,24 @@ def test_neighbours_mostly_equal_brute_force(spark):
     assert hits >= 0.9 * 200
 
 
+def test_neighbours_are_found_beside_many_copies(spark):
+    r = np.random.default_rng(1)
+    x = r.normal(size=(5000, 64))
+    x[:1667] = x[0]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = {}
+    for row in nearest.search(table, F.col("vec_id") % 50 == 49, fitted_on=2048).where("query_id >= 1667").collect():
+        found.setdefault(row.query_id, set()).add(row.vec_id)
+    hits = 0
+    for q, own in found.items():
+        d = ((x - x[q]) ** 2).sum(1)
+        d[q] = np.inf
+        last = np.sort(d)[9]
+        hits += sum(d[i] <= last for i in own)
+    assert len(found) == 67
+    assert hits >= 0.9 * 10 * len(found)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     none = spark.createDataFrame([], "vec_id long, embedding array<double>, label int")
