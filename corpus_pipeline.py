@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from catlens.llm import jobs, near_duplicates, packing, passages
 from catlens.llm.bpe import tokenizer_file
 from catlens.llm.samples import scored
-from catlens.sources.storage import scratch_path
+from catlens.sources.storage import materialize, scratch_path
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,8 +31,16 @@ def remove_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates; documents without an id stay."""
-    return docs.join(near_duplicates.group(docs).where("not kept").select("doc_id").distinct(), "doc_id", "left_anti")
+    """One row of each group of near duplicates: the one with the smallest id, rows without an id last.
+
+    Rows are told apart by their place in the files of ``docs``, as ids may be
+    missing or repeated.
+    """
+    place = F.xxhash64("_metadata.file_path").bitwiseXOR(F.col("_metadata.row_index"))
+    rows = docs.withColumn("_row", place)
+    group = materialize(near_duplicates.group(rows, id_col="_row").select("_row", "group_id").join(rows.select("_row", "doc_id"), "_row"))
+    first = group.groupBy("group_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("first"))
+    return rows.join(group.join(first, "group_id").where("_row != first").select("_row"), "_row", "left_anti").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
