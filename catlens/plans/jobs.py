@@ -513,11 +513,12 @@ def view_distribution_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def view_cross_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The guarded, clipped crosstab of every saved view."""
+    """The guarded, clipped crosstab of every saved view; refused views are published with their reason."""
     cells, refused = views.cross_batch(records(spark, data_dir, with_row_id=True),
                                        _views(spark, data_dir),
                                        combos=compacted(spark, data_dir, DIMENSIONS))
-    for r in refused.groupBy("reason").count().collect():
+    stored = spark.read.parquet(storage.publish(refused, storage.table_root(spark, "view_cross_refusals", data_dir)))
+    for r in stored.groupBy("reason").count().collect():
         log.info("views refused a crosstab: %d %s", r["count"], r["reason"])
     return cells
 

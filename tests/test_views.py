@@ -11,6 +11,7 @@ import pytest
 
 from catlens.constants import DIMENSIONS
 from catlens.operators import sampling as sm
+from catlens.plans import jobs
 from catlens.plans import views as vw
 from catlens.sources.records import compact
 
@@ -183,3 +184,11 @@ def test_sample_of_a_small_selection_is_the_selection(spark, records):
         "majors array<string>, n_matched long")
     got = vw.sample_selections(records, sel, n=10_000).collect()
     assert sorted(r["_row_id"] for r in got) == sorted(want["_row_id"])
+
+
+def test_refused_crosstabs_are_published_with_their_reason(spark, sf_small):
+    jobs.view_cross_batch(spark, sf_small)
+    root = jobs.storage.table_root(spark, "view_cross_refusals", sf_small)
+    stored = spark.read.parquet(jobs.storage.current_version(spark, root)).collect()
+    assert stored
+    assert sorted(stored) == sorted(jobs.view_cross_refusals(spark, sf_small).collect())
