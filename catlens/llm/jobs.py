@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catlens.llm import bpe, near_duplicates, nearest, packing, passages, quality, similar_vectors, toxicity
+from catlens.llm import bpe, near_duplicates, nearest, packing, passages, quality, ranked_search, resampling, similar_vectors, toxicity
 from catlens.llm.samples import labelled_texts, scored
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -87,3 +87,14 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def search_nearest(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest neighbours of every hundredth embedding among all others."""
     return nearest.search(table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def resample_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents of 20 words or more, drawn by likeness to the benchmark's texts."""
+    found = resampling.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def search_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, word by word."""
+    return ranked_search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
