@@ -7,18 +7,17 @@ the same one with a probability equal to their weighted Jaccard similarity.
 Texts that agree on a band of three draws meet in a bucket, and the similarity
 of their full shingle sets decides.
 
-Nothing grows with the square of a group of copies. Texts with equal sets are
-one class. In a bucket, one leader is compared with all others. What is alike
-joins one component, and only texts of different components still need a
-comparison: new leaders, four times as many each time, come from outside the
-bucket's largest component, until one component is left. So every two texts that
-share a bucket are compared or connected already.
+Texts with equal sets are one class. In a bucket, every class is first compared
+with one leader: the class that meets most others in all its buckets, usually
+what the others were copied from. That links nearly all there is to link. In
+buckets that still hold several components, the classes outside the largest one
+are compared with the rest of the bucket, a block of sets against a block of
+sets inside a task. Only links leave the task, never pairs that are not alike,
+and no group has to fit in one task.
 
 Shingles in a thousandth of the texts or fewer have weight 1; a shingle in all
-texts has three quarters of that. Document frequencies are kept for hashed shingles in
-tables of fixed size. In a very large group of copies, shared shingles lose
-weight against each copy's own, so sets that agree to the threshold without
-weights link as well.
+texts has three quarters of that. Document frequencies are kept for hashed
+shingles in tables of fixed size.
 """
 
 from __future__ import annotations
@@ -29,8 +28,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from catlens.llm.graph import components
 from catlens.sources.storage import materialize
@@ -41,6 +41,8 @@ BANDS, ROWS = 14, 3
 CELLS = 1 << 16
 #: Bytes of words hashed at once.
 AT_ONCE = 1 << 20
+#: Sets in a block, and shingles whose weights in two blocks are compared at once.
+BLOCK, SHINGLES = 256, 4096
 
 _U = np.uint64
 _RANDOM = np.random.default_rng(20_011)
@@ -198,11 +200,11 @@ def _sets(docs: DataFrame, frequency) -> DataFrame:
     return docs.mapInArrow(run, f"doc {docs.schema['doc'].dataType.simpleString()}, shingles binary, weights binary")
 
 
-def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> tuple[float, float]:
-    """Weighted and plain Jaccard similarity of two weighted sets."""
+def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
+    """Weighted Jaccard similarity of two weighted sets."""
     _, i, j = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
     both = float(np.minimum(a[1][i], b[1][j]).sum())
-    return both / max(1e-9, float(a[1].sum() + b[1].sum()) - both), len(i) / max(1, len(a[0]) + len(b[0]) - len(i))
+    return both / max(1e-9, float(a[1].sum() + b[1].sum()) - both)
 
 
 def _alike(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -210,7 +212,7 @@ def _alike(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            held = [max(similarity(*(unpacked(row[k].as_py(), row[k + 1].as_py()) for k in (0, 2)))) >= threshold
+            held = [similarity(*(unpacked(row[k].as_py(), row[k + 1].as_py()) for k in (0, 2))) >= threshold
                     for row in zip(*batch.columns[2:], strict=True)]
             yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["leader", "doc"]).filter(pa.array(held, pa.bool_()))
 
@@ -219,12 +221,69 @@ def _alike(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     return both.select("leader", "doc", "shingles", "weights", "shingles2", "weights2").mapInArrow(run, f"leader {kind}, doc {kind}")
 
 
-def _open(pending: DataFrame, group_of: DataFrame) -> DataFrame:
-    """Members of buckets that still hold several components, with their component and the bucket's largest."""
-    member = pending.join(group_of.withColumnRenamed("node", "doc"), "doc", "left").select("bucket", "doc", F.coalesce("component", "doc").alias("component"))
+def similarities(few: list[tuple[np.ndarray, np.ndarray]], many: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Weighted Jaccard similarity of each of some sets with each of some others."""
+    owner = np.repeat(np.arange(len(few) + len(many)), [len(x[0]) for x in (*few, *many)])
+    weight = np.concatenate([x[1] for x in (*few, *many)])
+    shingle, at, held = np.unique(np.concatenate([x[0] for x in (*few, *many)]), return_inverse=True, return_counts=True)
+    total = np.bincount(owner, weight, len(few) + len(many))
+    place = np.where(held > 1, np.cumsum(held > 1) - 1, -1)[at]  # shingles of one set only are in no intersection
+    order = np.argsort(place, kind="stable")
+    place, owner, weight = place[order], owner[order], weight[order]
+    both = np.zeros((len(few), len(many)))
+    for start in range(0, int((held > 1).sum()), SHINGLES):
+        i, j = np.searchsorted(place, [start, start + SHINGLES])
+        table = np.zeros((len(total), SHINGLES), np.float32)
+        table[owner[i:j], place[i:j] - start] = weight[i:j]
+        for k in range(len(few)):
+            both[k] += np.minimum(table[k], table[len(few) :]).sum(1)
+    return both / np.maximum(1e-9, total[: len(few), None] + total[len(few) :] - both)
+
+
+def _rest(open_: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Links between components that meet in a bucket: (leader, doc)."""
+    size = open_.groupBy("bucket").agg(*[F.ceil(F.sum(n) / BLOCK).cast("int").alias(name) for n, name in ((F.col("outside").cast("int"), "n_few"), (F.lit(1), "n_many"))])
+    held = open_.join(size, "bucket").join(sets, "doc")
+    part, every = F.xxhash64("doc"), ["doc", "component", "shingles", "weights"]
+    few = held.where("outside").select("bucket", F.pmod(part, "n_few").alias("i"), F.explode(F.sequence(F.lit(0), F.col("n_many") - 1)).alias("j"),
+                                       F.lit(True).alias("few"), *every)
+    many = held.select("bucket", F.explode(F.sequence(F.lit(0), F.col("n_few") - 1)).alias("i"), F.pmod(part, "n_many").alias("j"),
+                       F.lit(False).alias("few"), *every)
+    blocks = few.union(many).groupBy("bucket", "i", "j").agg(F.collect_list(F.struct("few", *every)).alias("held"))  # some 2 * BLOCK sets
+    kind = sets.schema["doc"].dataType.simpleString()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            links = []
+            for group in batch.column(0):
+                rows = group.as_py()
+                few, many = ([r for r in rows if r["few"] == which] for which in (True, False))
+                if few and many:
+                    alike = similarities(*([unpacked(r["shingles"], r["weights"]) for r in x] for x in (few, many))) >= threshold
+                    found = {(few[a]["component"], many[b]["component"]) for a, b in zip(*np.nonzero(alike), strict=True)}
+                    links += [x for x in found if x[0] != x[1]]
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], doc_type) for k in (0, 1)], names=["leader", "doc"])
+
+    doc_type = to_arrow_schema(sets.select("doc").schema).types[0]
+    return blocks.select("held").mapInArrow(run, f"leader {kind}, doc {kind}")
+
+
+def _met(classes: DataFrame) -> DataFrame:
+    """Each bucket of several classes: (bucket, doc, n, leader), n being how many it holds."""
+    member = classes.select("doc", F.explode("buckets").alias("bucket"))
+    member = materialize(member.join(member.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "bucket"))
+    met = member.groupBy("doc").agg(F.sum("n").alias("met"))
+    leader = member.join(met, "doc").groupBy("bucket").agg(F.max(F.struct("met", "doc"))["doc"].alias("leader"))
+    return materialize(member.join(leader, "bucket"))
+
+
+def _open(met: DataFrame, group_of: DataFrame) -> DataFrame:
+    """Members of buckets that hold several components, with their component and whether it is outside the largest."""
+    member = (met.where("n > 2").join(group_of.withColumnRenamed("node", "doc"), "doc", "left")
+              .select("bucket", "doc", F.coalesce("component", "doc").alias("component")))
     largest = (member.groupBy("bucket", "component").count().groupBy("bucket")
-               .agg(F.count(F.lit(1)).alias("held"), F.max(F.struct("count", "component")).alias("top")).where("held > 1"))
-    return member.join(largest.select("bucket", F.expr("if(top.count > 1, top.component, null)").alias("largest")), "bucket")
+               .agg(F.count(F.lit(1)).alias("held"), F.max(F.struct("count", "component"))["component"].alias("largest")).where("held > 1"))
+    return member.join(largest, "bucket").select("bucket", "doc", "component", (F.col("component") != F.col("largest")).alias("outside"))
 
 
 def group(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -233,29 +292,19 @@ def group(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_
     One row per input row: the id, class_id (smallest id of the texts with an
     equal weighted set), group_id (smallest id reachable over similar texts)
     and kept (id = group_id). Null and empty texts are alone; texts without
-    words only match equal texts. Rows with the same id count as one document.
-    A row without an id is kept, with null class and group.
+    words only match equal texts. Texts are read whole, however long. Rows with
+    the same id count as one document. A row without an id is kept, with null
+    class and group. An empty table gives no rows.
     """
     frequency = docs.sparkSession.sparkContext.broadcast(document_frequencies(docs, text_col))
     signed = materialize(_signed(docs, frequency, id_col, text_col))
     classes = materialize(signed.where("digest is not null").groupBy("digest").agg(F.min("doc").alias("doc"), F.first("buckets").alias("buckets")))
-    group_of = classes.limit(0).select(F.col("doc").alias("node"), F.col("doc").alias("component"))
-    pending = materialize(_open(classes.select("doc", F.explode("buckets").alias("bucket")).distinct(), group_of))
-    texts = docs.select(F.col(id_col).alias("doc"), text_col).join(pending.select("doc").distinct(), "doc")
+    met = _met(classes)
+    texts = docs.select(F.col(id_col).alias("doc"), text_col).join(met.select("doc").distinct(), "doc")
     sets = materialize(_sets(texts.dropDuplicates(["doc"]), frequency))
-    links, leaders = group_of.toDF("a", "b"), 1
-    while not pending.isEmpty():
-        outside = pending.where("largest is null or component != largest")
-        rank = F.row_number().over(Window.partitionBy("bucket").orderBy("doc"))
-        leading = materialize(outside.withColumn("rank", rank).where(F.col("rank") <= leaders)
-                              .select("bucket", F.col("doc").alias("leader"), F.col("component").alias("own")))
-        met = pending.join(leading, "bucket").where("component != own")
-        pairs = met.select(F.least("leader", "doc").alias("leader"), F.greatest("leader", "doc").alias("doc")).distinct()
-        links = materialize(links.union(_alike(pairs, sets, threshold)))
-        group_of = components(links)
-        rest = pending.join(leading.select("bucket", F.col("leader").alias("doc")), ["bucket", "doc"], "left_anti")
-        pending = materialize(_open(rest.select("bucket", "doc"), group_of))
-        leaders *= 4
+    links = materialize(_alike(met.where("doc != leader").select("leader", "doc").distinct(), sets, threshold))
+    links = materialize(links.union(_rest(materialize(_open(met, components(links.toDF("a", "b")))), sets, threshold)))
+    group_of = components(links.toDF("a", "b"))
     of_class = (classes.select("digest", F.col("doc").alias("class_id")).join(group_of, F.col("class_id") == F.col("node"), "left")
                 .select("digest", "class_id", F.coalesce("component", "class_id").alias("group_id")))
     out = signed.select("doc", "digest").join(of_class, "digest", "left").select(

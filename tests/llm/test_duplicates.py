@@ -24,12 +24,13 @@ def test_groups_equal_brute_force(spark):
                 copy[k] = "changed"
             texts.append(" ".join(copy))
     texts += ["", None, "", "!!!", "!!!", "two words", "Two words.", "long " * 5000]
+    texts += [" ".join([once] * n) for once in (" ".join(words(r, 60)) for _ in range(5)) for n in (1, 2)]  # less than 0.8 alike by weight
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)] + [(None, "no id", 1)], "doc_id long, text string, kept int").repartition(4)
-    flat = np.zeros((2, near_duplicates.CELLS), np.float32)
+    flat = near_duplicates.document_frequencies(docs)
     sets = [near_duplicates.weighted_set(t, flat) for t in texts]
     group = list(range(len(texts)))
     for a, b in itertools.combinations(range(len(texts)), 2):
-        if texts[a] and (texts[a] == texts[b] or near_duplicates.similarity(sets[a], sets[b])[1] >= 0.8):
+        if texts[a] and (texts[a] == texts[b] or near_duplicates.similarity(sets[a], sets[b]) >= 0.8):
             low, high = sorted((group[a], group[b]))
             group = [low if g == high else g for g in group]
     rows = near_duplicates.group(docs).collect()
@@ -38,6 +39,28 @@ def test_groups_equal_brute_force(spark):
     assert all(r.kept == (r.doc_id == r.group_id) for r in rows if r.doc_id is not None)
 
 
+def test_large_bucket_is_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 7)
+    r = np.random.default_rng(9)
+    base, texts = words(r, 100), []
+    for k in range(90):
+        copy = list(base)
+        for at in r.choice(100, k % 9, replace=False):
+            copy[at] = f"new{r.integers(10)}"
+        texts.append(" ".join(copy))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    weighted = [near_duplicates.weighted_set(t, near_duplicates.document_frequencies(docs)) for t in texts]
+    alike = near_duplicates.similarities(weighted[:40], weighted[40:])
+    assert np.allclose(alike, [[near_duplicates.similarity(a, b) for b in weighted[40:]] for a in weighted[:40]], atol=1e-5)
+    group = list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if near_duplicates.similarity(weighted[a], weighted[b]) >= 0.8:
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    assert {r.doc_id: r.group_id for r in near_duplicates.group(docs).collect()} == dict(enumerate(group))
+    assert near_duplicates.group(docs.limit(0)).collect() == []
+
+
 def test_draws_agree_as_often_as_sets_are_similar():
     r, agreed, similar = np.random.default_rng(2), [], []
     for _ in range(60):
@@ -45,7 +68,7 @@ def test_draws_agree_as_often_as_sets_are_similar():
         w = r.choice([0.5, 1, 2], len(x)).astype(np.float32)
         a, b = (x[40:], w[40:]), (x[:-40], w[:-40])
         agreed.append((near_duplicates.draws(*a) == near_duplicates.draws(*b)).mean())
-        similar.append(near_duplicates.similarity(a, b)[0])
+        similar.append(near_duplicates.similarity(a, b))
     assert abs(np.mean(agreed) - np.mean(similar)) < 0.04
 
 
@@ -53,7 +76,7 @@ def test_packed_sets_stay_sets():
     one = np.array([5, 1 << 33, (1 << 33) + 7, 1 << 40], np.uint64), np.array([1, 0.75, 1, 2], np.float32)
     shingle, weight = near_duplicates.unpacked(*near_duplicates.packed(one))
     assert (shingle.tolist(), weight.tolist()) == ([0, 2, 256], [1, 1.75, 2])
-    assert near_duplicates.similarity((shingle, weight), (shingle[1:], weight[1:])) == (3.75 / 4.75, 2 / 3)
+    assert near_duplicates.similarity((shingle, weight), (shingle[1:], weight[1:])) == 3.75 / 4.75
     none = near_duplicates.unpacked(*near_duplicates.packed((one[0][:0], one[1][:0])))
     assert [len(x) for x in none] == [0, 0]
 
