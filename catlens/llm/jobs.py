@@ -45,8 +45,8 @@ def quality_model(documents: DataFrame, labels: DataFrame, learn: Column | None
 
 
 def toxicity_model(documents: DataFrame, labels: DataFrame, learn: Column | None = None) -> toxicity.ToxicityModel:
-    """The toxicity machine, fitted on at most 8,000 labelled documents."""
-    return toxicity.fit(labelled_texts(documents, labels, "toxic", learn, most=8000))
+    """The toxicity machine, fitted on at most 4,000 labelled documents."""
+    return toxicity.fit(labelled_texts(documents, labels, "toxic", learn, most=4000))
 
 
 def fold(n: int) -> Column:

@@ -18,16 +18,21 @@ from catlens.llm.samples import scored
 from catlens.sources.storage import materialize, scratch_path
 
 
+def whole(docs: DataFrame) -> DataFrame:
+    """Each row as one column beside its text, so that no name of its columns clashes with those of a stage."""
+    return docs.select(F.struct("*").alias("row"), "text")
+
+
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose probability of being toxic is below 0.3."""
     model = jobs.toxicity_model(docs, jobs.table(spark, sf_dir, "labels"))
-    return scored(docs, model, name="_score").where(F.col("_score") < jobs.TOXIC).drop("_score")
+    return scored(whole(docs), model).where(F.col("score") < jobs.TOXIC).select("row.*")
 
 
 def remove_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose probability of good quality is at least 0.5."""
     model = jobs.quality_model(docs, jobs.table(spark, sf_dir, "labels"))
-    return scored(docs, model, name="_score").where(F.col("_score") >= jobs.GOOD).drop("_score")
+    return scored(whole(docs), model).where(F.col("score") >= jobs.GOOD).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,18 +41,23 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Rows are told apart by their place in the files of ``docs``, as ids may be
     missing or repeated.
     """
-    place = F.xxhash64("_metadata.file_path").bitwiseXOR(F.col("_metadata.row_index"))
-    rows = docs.withColumn("_row", place)
-    group = materialize(near_duplicates.group(rows, id_col="_row").select("_row", "group_id").join(rows.select("_row", "doc_id"), "_row"))
-    first = group.groupBy("group_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("first"))
-    return rows.join(group.join(first, "group_id").where("_row != first").select("_row"), "_row", "left_anti").select(*docs.columns)
+    place = F.xxhash64("_metadata.file_path").bitwiseXOR(F.col("_metadata.row_index")).alias("place")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text", "doc_id", place)
+    found = near_duplicates.group(rows, id_col="place").select("place", "group_id").join(rows.select("place", "doc_id"), "place")
+    group = materialize(found)
+    first = group.groupBy("group_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "place"))["place"].alias("first"))
+    others = group.join(first, "group_id").where("place != first").select("place")
+    return rows.join(others, "place", "left_anti").select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without strings of 200 bytes that occur more than once; some texts may end up empty."""
-    columns = {"text": F.col("kept"), "n_chars": F.length("kept").cast(docs.schema["n_chars"].dataType)}
-    found = passages.remove_repeats(docs, [x for x in docs.columns if x not in columns], as_text=True)
-    return found.select(*[columns.get(x, F.col(x)).alias(x) for x in docs.columns])
+    """All documents, without strings of 200 bytes that occur more than once; some texts may end up empty.
+
+    A column ``n_chars`` follows the text's new length.
+    """
+    found = passages.remove_repeats(whole(docs), ["row"], as_text=True)
+    new = {"text": F.col("kept"), "n_chars": F.length("kept")}
+    return found.select(*[new.get(x.name, F.col("row")[x.name]).cast(x.dataType).alias(x.name) for x in docs.schema])
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

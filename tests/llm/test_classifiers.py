@@ -1,6 +1,8 @@
 """Held-out accuracy of the classifiers, and their results for odd rows."""
 
 import os
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -41,6 +43,30 @@ def test_disguised_insults_are_found(insults):
     assert (insults.score(["a calm river", "", None, "?!"]) < 0.3).all()
 
 
+def test_insults_are_found_behind_long_clean_text(insults):
+    calm = "the river near town is calm and wide today while ships pass " * 3000
+    found = insults.score([calm, calm + "you idiot " * 3 + calm, calm + "such an idxiot and a loser"])
+    assert found[0] < 0.3 < found[1:].min()
+
+
+def test_word_kernel_equals_sum_over_subsequences():
+    def features(word):
+        word, out = "\0" + word, Counter()
+        for at in combinations(range(len(word)), 4):
+            if at[3] - at[0] <= 5:
+                out["".join(word[i] for i in at)] += 0.6 ** (at[3] - at[0] - 3)
+        return out
+
+    marks, words = ["worthless", "clown"], ["worthles", "worxthless", "clowns", "clown", "river", "a"]
+    model = toxicity.ToxicityModel(*toxicity.landmark_table(marks), np.eye(2), np.zeros(3))
+    for word, row in zip(words, model.similar(words), strict=True):
+        a = features(word)
+        for mark, found in zip(marks, row, strict=True):
+            b = features(mark)
+            alike = sum(a[x] * b[x] for x in a) / max(1e-9, np.sqrt(sum(x * x for x in a.values()) * sum(x * x for x in b.values())))
+            assert found == pytest.approx(0 if alike < toxicity.LEAST else alike**2, abs=1e-5)
+
+
 def test_gradient_of_the_quality_network():
     model = quality.QualityModel(filters=3)
     laid, y = quality.lay(["one two three " * 30, "", "ab", "x|y " * 100]), np.array([1.0, 0, 1, 0])
@@ -68,6 +94,7 @@ def test_a_score_does_not_depend_on_other_texts():
 def test_scores_keep_rows_and_columns(spark, insults):
     docs = spark.createDataFrame([(1, None, 5.0), (1, None, 5.0), (None, "x" * 50_000, None)], "doc_id long, text string, score double")
     for model in (insults, quality.QualityModel(), quality.fit([]), toxicity.fit([])):
+        assert scored(docs.limit(0), model).collect() == []
         found = scored(docs, model)
         assert found.columns == ["doc_id", "text", "score"]
         assert [0 <= r.score <= 1 for r in found.collect()] == [True] * 3
