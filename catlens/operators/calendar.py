@@ -10,6 +10,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Last two digits of the codes of regular terms.
+REGULAR = ("10", "20", "30")
+
+
+def ordered_terms(calendar: DataFrame) -> DataFrame:
+    """``(term, position)`` of the calendar's term codes, by start date and then code."""
+    first = calendar.groupBy(F.col("term_code").alias("term")).agg(F.min("starts_on").alias("starts_on"))
+    return first.select("term", F.row_number().over(Window.orderBy("starts_on", "term")).alias("position"))
+
+
+def term_changes(counts: DataFrame, calendar: DataFrame, term: str = "academic_period") -> DataFrame:
+    """Records of every label per calendar term, and the change since the last regular term.
+
+    ``counts`` is ``(term, column_name, category, n)``. Returns ``(column_name,
+    category, term, n, previous_term, change)`` for each label and each calendar
+    term with any record, zeros included. Terms of other kinds, such as a short
+    extra term, have rows but nothing is compared with them.
+    """
+    known = ordered_terms(calendar).join(counts.select(F.col(term).alias("term")).distinct(), "term")
+    grid = counts.select("column_name", "category").distinct().crossJoin(known)  # the size of the result
+    held = grid.join(counts.withColumnRenamed(term, "term"), ["term", "column_name", "category"], "left").withColumn("n", F.coalesce("n", F.lit(0)))
+    before = Window.partitionBy("column_name", "category").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+    regular = F.when(F.right("term", F.lit(2)).isin(*REGULAR), F.struct("term", "n"))
+    return (held.withColumn("last", F.last(regular, ignorenulls=True).over(before))
+            .select("column_name", "category", "term", "n", F.col("last.term").alias("previous_term"), (F.col("n") - F.col("last.n")).alias("change")))
+
+
 def term_trend(term_counts: DataFrame, calendar: DataFrame) -> DataFrame:
     """Records per term label in calendar order.
 

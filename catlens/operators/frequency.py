@@ -146,3 +146,15 @@ def bar_series(charted: DataFrame, show_percentages: bool = True) -> DataFrame:
     """Chart-ready bars ``(category, position, value)``: pct or n as double."""
     value = F.col("pct") if show_percentages else F.col("n").cast("double")
     return charted.select("category", "position", value.alias("value"))
+
+
+def grouped_bars(counts: DataFrame, charted: DataFrame, colour: str | None = None) -> DataFrame:
+    """Bars split by a colour group: ``(category, colour_group, position, value)``.
+
+    ``counts`` is ``(category, n)`` and, with ``colour``, that column: the records
+    of each category and group. ``charted`` are the categories to keep, with their
+    ``position``. Without a colour column each category is one bar.
+    """
+    group = F.lit(None).cast("string") if colour is None else F.col(colour)
+    return (counts.join(charted.select("category", "position"), "category")
+            .select("category", group.alias("colour_group"), "position", F.col("n").alias("value")))

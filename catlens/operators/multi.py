@@ -14,8 +14,8 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from catlens.constants import MAX_CATEGORIES, MAX_CROSSTAB_CELLS
-from catlens.functions.labels import normalize_label
+from catlens.constants import FREQUENCY_TABLE_ROWS, MAX_CATEGORIES, MAX_CROSSTAB_CELLS
+from catlens.functions.labels import normalize_label, plain_count, round_percent
 from catlens.operators.crosstab import feasibility_frame
 
 
@@ -112,6 +112,46 @@ def pair_crosstabs(df: DataFrame, dims: Sequence[str],
                     F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")))
 
 
+def pair_association(df: DataFrame, dims: Sequence[str], weight: str) -> DataFrame:
+    """How strongly every two dimensions are related: chi-squared and Cramer's V.
+
+    ``(row_dimension, col_dimension, n_records, n_rows, n_cols, chi2,
+    cramers_v)``, the earlier dimension of ``dims`` first. Pairs of labels that
+    never meet are not built: together they add all records less those expected
+    in the pairs that do. ``cramers_v`` is null if a dimension has one label.
+    """
+    long = df.select(df[weight].alias("_w"), F.inline(F.array(*[
+        F.struct(F.lit(i).alias("_pair"), df[r].alias("_row"), df[c].alias("_col")) for i, (r, c) in enumerate(combinations(dims, 2))])))
+    n, every = F.col("n"), Window.partitionBy("_pair")
+    cells = long.groupBy("_pair", "_row", "_col").agg(F.sum("_w").cast("double").alias("n")).where("n > 0")
+    expected = F.sum("n").over(Window.partitionBy("_pair", "_row")) * F.sum("n").over(Window.partitionBy("_pair", "_col")) / F.sum("n").over(every)
+    found = (cells.withColumn("e", expected).groupBy("_pair").agg(
+        F.sum("n").alias("all"), F.countDistinct("_row").alias("n_rows"), F.countDistinct("_col").alias("n_cols"),
+        (F.sum((n - F.col("e")) ** 2 / F.col("e")) + F.sum("n") - F.sum("e")).alias("chi2")))
+    names = [F.array(*[F.lit(p[k]) for p in combinations(dims, 2)])[F.col("_pair")] for k in (0, 1)]
+    least = F.least("n_rows", "n_cols")
+    return found.select(names[0].alias("row_dimension"), names[1].alias("col_dimension"), F.col("all").cast("long").alias("n_records"), "n_rows", "n_cols",
+                        F.greatest("chi2", F.lit(0.0)).alias("chi2"),
+                        F.when(least > 1, F.sqrt(F.greatest("chi2", F.lit(0.0)) / (F.col("all") * (least - 1)))).alias("cramers_v"))
+
+
+def summary_sheet(counts: DataFrame, rows: int = FREQUENCY_TABLE_ROWS, limit: int = MAX_CATEGORIES) -> DataFrame:
+    """The sideways frequency tables of several dimensions, with percentages.
+
+    ``counts`` is ``(column_name, category, n)``. Three rows per dimension,
+    ``measure`` ``"Category"``, ``"Count"`` and ``"Percentage"`` (of the first
+    ``limit`` labels by name, one decimal), and a column per label, ``p01`` ...
+    """
+    part = Window.partitionBy("column_name")
+    charted = (counts.withColumn("position", F.row_number().over(part.orderBy("category"))).where(F.col("position") <= limit)
+               .withColumn("pct", F.col("n") / F.sum("n").over(part) * 100))
+    cells = charted.select("column_name", "position", F.inline(F.array(*[
+        F.struct(F.lit(measure).alias("measure"), value.alias("value")) for measure, value in (
+            ("Category", F.col("category")), ("Count", plain_count("n")), ("Percentage", F.format_string("%.1f", round_percent("pct"))))])))
+    return cells.groupBy("column_name", "measure").agg(*[
+        F.max(F.when(F.col("position") == i, F.col("value"))).alias(f"p{i:02d}") for i in range(1, rows + 1)])
+
+
 def per_group_distributions(df: DataFrame, group: str, dims: Sequence[str],
                             limit: int = MAX_CATEGORIES,
                             weight: str | None = None) -> DataFrame:

@@ -32,7 +32,9 @@ from catlens.operators import multi
 from catlens.operators import sampling as sm
 from catlens.operators import selection as sel
 from catlens.operators import series as sr
+from catlens.operators import students as st
 from catlens.plans import reports, views
+from catlens.plans.page import PageSettings, build_page
 from catlens.sources import records as src
 from catlens.sources import storage
 
@@ -45,6 +47,7 @@ CALENDAR = "term_calendar"
 GENDER = "gender"
 AGE_GROUP = "age_group"
 FULL_PART_TIME = "full_part_time"
+STUDENT_TYPE = "student_type"
 CALENDAR_YEAR = "calendar_year"
 
 
@@ -52,9 +55,14 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
+def record_source(spark: SparkSession, data_dir: str, columns: Sequence[str] = DIMENSIONS) -> str:
+    """Path of the record file; a source that cannot be analysed stops the job."""
+    return src.require_source(spark, table_path(data_dir, RECORDS), columns)
+
+
 def records(spark: SparkSession, data_dir: str, with_row_id: bool = False) -> DataFrame:
     """The seven dimensions of every record, normalised."""
-    raw = src.scan_columns(spark, table_path(data_dir, RECORDS), DIMENSIONS, with_row_id)
+    raw = src.scan_columns(spark, record_source(spark, data_dir), DIMENSIONS, with_row_id)
     return src.normalize_dimensions(raw, DIMENSIONS)
 
 
@@ -71,7 +79,7 @@ def compacted(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> Dat
     per distinct stored value.
     """
     cols = list(dict.fromkeys(columns))
-    return src.compact(src.scan_columns(spark, table_path(data_dir, RECORDS), cols), cols)
+    return src.compact(src.scan_columns(spark, record_source(spark, data_dir, cols), cols), cols)
 
 
 def selected_counts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -129,21 +137,21 @@ def load_and_list_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def to_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored term and calendar year as text, nulls as None, no trimming."""
-    raw = spark.read.parquet(table_path(data_dir, RECORDS))
+    raw = spark.read.parquet(record_source(spark, data_dir, [TERM, MAJOR, "loaded_at"]))
     return raw.select(lb.to_label(raw[TERM]).alias("academic_period_label"),
                       lb.to_label(raw[CALENDAR_YEAR]).alias("calendar_year_label"))
 
 
 def strip_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Major as stored beside major without surrounding Unicode whitespace."""
-    raw = spark.read.parquet(table_path(data_dir, RECORDS))
+    raw = spark.read.parquet(record_source(spark, data_dir, [TERM, MAJOR, "loaded_at"]))
     return raw.select(raw[MAJOR].alias("major"),
                       lb.strip_label(raw[MAJOR]).alias("major_stripped"))
 
 
 def prefix_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar year as a text category such as Year2024 (YearNone for nulls)."""
-    raw = spark.read.parquet(table_path(data_dir, RECORDS))
+    raw = spark.read.parquet(record_source(spark, data_dir, [TERM, MAJOR, "loaded_at"]))
     return raw.select(lb.prefix_label(raw[CALENDAR_YEAR], "Year").alias("calendar_year"))
 
 
@@ -300,6 +308,13 @@ def format_count(spark: SparkSession, data_dir: str) -> DataFrame:
                         lb.plain_count("total_records").alias("plain_text"))
 
 
+def colour_grouped_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars of the charted majors, each split by student type."""
+    counts = selected_counts(spark, data_dir, STUDENT_TYPE).groupBy(F.col(MAJOR).alias("category"), STUDENT_TYPE).agg(F.sum("n").cast("long").alias("n"))
+    charted = fq.top_categories(counts.groupBy("category").agg(F.sum("n").alias("n")))
+    return fq.grouped_bars(counts, charted, STUDENT_TYPE)
+
+
 def calendar_year_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Selected records per calendar year label, such as Year2024."""
     raw = src.scan_columns(spark, table_path(data_dir, RECORDS), [TERM, MAJOR, CALENDAR_YEAR])
@@ -429,7 +444,7 @@ def sampled_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_dimension_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequencies of all seven dimensions over the selected records, one job."""
-    raw = src.scan_columns(spark, table_path(data_dir, RECORDS), DIMENSIONS)
+    raw = src.scan_columns(spark, record_source(spark, data_dir), DIMENSIONS)
     kept = raw.where((lb.normalize_label(raw[TERM]) != "") & (lb.normalize_label(raw[MAJOR]) != ""))
     return multi.stored_distributions(kept, DIMENSIONS)
 
@@ -455,26 +470,39 @@ def per_term_distribution_reports(spark: SparkSession, data_dir: str) -> DataFra
             .select("term", "column_name", "category", "n", "position", "pct"))
 
 
+def dimension_association(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chi-squared and Cramer's V of every two dimensions over the selected records."""
+    return multi.pair_association(selected_counts(spark, data_dir, *DIMENSIONS), DIMENSIONS, weight="n")
+
+
+def summary_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sideways summary tables of all seven dimensions: categories, counts and percentages."""
+    return multi.summary_sheet(all_dimension_distributions(spark, data_dir))
+
+
 def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored spellings of each dimension that merge into one label."""
-    raw = src.scan_columns(spark, table_path(data_dir, RECORDS), DIMENSIONS)
+    raw = src.scan_columns(spark, record_source(spark, data_dir), DIMENSIONS)
     return multi.label_variants(raw, DIMENSIONS)
 
 
 # -- stored tables -------------------------------------------------------------
 
+def count_table_root(spark: SparkSession, data_dir: str) -> str:
+    """Where the count table of the record files in their present state belongs."""
+    state = storage.file_state(spark, table_path(data_dir, RECORDS))
+    return storage.table_root(spark, f"count_table/{state}", data_dir)
+
+
 def stored_count_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dataset's published count table; made again if the records are newer."""
-    root = storage.table_root(spark, "count_table", data_dir)
-    made = storage.last_change(spark, root)
-    if made is None or made < storage.last_change(spark, table_path(data_dir, RECORDS)):
-        return count_table(spark, data_dir)
-    return storage.read_count_table(spark, root)
+    """The dataset's published count table; made again if any record file was added, replaced or removed."""
+    root = count_table_root(spark, data_dir)
+    return storage.read_count_table(spark, root) if storage.has_version(spark, root) else count_table(spark, data_dir)
 
 
 def count_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per combination of the seven labels, published for later counts."""
-    root = storage.table_root(spark, "count_table", data_dir)
+    root = count_table_root(spark, data_dir)  # before the files are read
     return spark.read.parquet(storage.store_count_table(
         compacted(spark, data_dir, DIMENSIONS), root, DIMENSIONS, weight="n"))
 
@@ -493,6 +521,20 @@ def write_normalized_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.read_normalized(spark, root, TERM, DIMENSIONS, version)
 
 
+def clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the records with clean labels and without repeats; those of unknown terms go to a table of their own.
+
+    Returns the cleaned table. A rerun replaces what readers of both tables see.
+    """
+    raw = spark.read.parquet(record_source(spark, data_dir))
+    same = storage.materialize(src.clean_records(raw, DIMENSIONS, _calendar(spark, data_dir), TERM))
+    paths = {known: storage.publish(same.where(F.col("known") == known).select(*raw.columns), storage.table_root(spark, name, data_dir))
+             for known, name in ((False, "quarantined_records"), (True, "clean_records"))}
+    kept, quarantined, repeats = same.agg(F.count_if("known"), F.count_if(~F.col("known")), F.sum(F.col("copies") - 1)).first()
+    log.info("records kept: %d, quarantined: %d, removed as repeats: %d", kept, quarantined, repeats)
+    return spark.read.parquet(paths[True])
+
+
 # -- saved views -----------------------------------------------------------
 
 def _views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -557,8 +599,57 @@ def term_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_load_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per term, the selected records loaded more than 30 days after it started."""
-    raw = spark.read.parquet(table_path(data_dir, RECORDS))
+    raw = spark.read.parquet(record_source(spark, data_dir, [TERM, MAJOR, "loaded_at"]))
     k = sel.select_all(raw.select(lb.normalize_label(raw[TERM]).alias(TERM),
                                   lb.normalize_label(raw[MAJOR]).alias(MAJOR),
                                   raw["loaded_at"]))
     return cal.late_loads(k, _calendar(spark, data_dir), TERM, "loaded_at", days=30)
+
+
+def term_over_term_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Selected records of every label per term, and the change since the last regular term."""
+    others = [d for d in DIMENSIONS if d != TERM]
+    counts = multi.dimension_distributions(selected_counts(spark, data_dir, *DIMENSIONS), others, weight="n", keep=[TERM])
+    return cal.term_changes(storage.materialize(counts), _calendar(spark, data_dir))
+
+
+# -- students ----------------------------------------------------------------
+
+def student_records(spark: SparkSession, data_dir: str, dims: Sequence[str]) -> DataFrame:
+    """Selected records with their student and the labels of ``dims``."""
+    columns = [st.STUDENT, *dims]
+    return sel.select_all(src.normalize_dimensions(src.scan_columns(spark, record_source(spark, data_dir, columns), columns), dims))
+
+
+def unduplicated_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and different students of every label of each dimension, per term."""
+    return st.headcount(student_records(spark, data_dir, DIMENSIONS), DIMENSIONS)
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many students of each starting term are enrolled in every later one."""
+    return st.cohort_retention(student_records(spark, data_dir, [TERM, MAJOR]), _calendar(spark, data_dir))
+
+
+def major_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How students move between majors from one enrolled term to their next."""
+    return st.major_flows(student_records(spark, data_dir, [TERM, MAJOR]), _calendar(spark, data_dir))
+
+
+# -- the dashboard page --------------------------------------------------------
+
+def dashboard_page(spark: SparkSession, data_dir: str, settings: PageSettings = PageSettings()) -> DataFrame:
+    """The chart and crosstab of one set of choices; the log tells why either is missing."""
+    page = build_page(spark, table_path(data_dir, RECORDS), settings)
+    log.info("page: selection %s, %d records, crosstab %s", page.status, page.n_records, page.crosstab)
+    for reason in (page.status, page.crosstab):
+        if reason not in (None, "ok"):
+            log.warning("nothing to show: %s", reason)
+    return page.rows
+
+
+def ethnicity_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page for the three terms of 2024: ethnicities by count with shares, and gender by age group."""
+    return dashboard_page(spark, data_dir, PageSettings(
+        column="ethnicity", sort_by="Count", terms=("202410", "202420", "202430"), show_percentages=True,
+        cross_row=GENDER, cross_col=AGE_GROUP))

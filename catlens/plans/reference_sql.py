@@ -451,3 +451,100 @@ FROM dashboard_views v
 LEFT JOIN ({VIEW_SELECTION_STATUS}) st ON st.view_id = v.view_id
 LEFT JOIN (SELECT DISTINCT view_id FROM ({VIEW_STALE_SELECTIONS})) sl ON sl.view_id = v.view_id
 GROUP BY v.owner"""
+
+
+# Selected records with their student, in calendar terms where ``position`` is set.
+_STUDENTS = f"""WITH k AS (
+  SELECT * FROM (SELECT student_id, {_NORM_COLS} FROM enrolment_records)
+  WHERE academic_period <> '' AND major <> ''
+), terms AS (
+  SELECT term_code AS term, row_number() OVER (ORDER BY starts_on, term_code) AS position FROM term_calendar
+), e AS (
+  SELECT DISTINCT student_id, position, major
+  FROM k JOIN terms ON term = academic_period WHERE student_id IS NOT NULL
+)"""
+
+UNDUPLICATED_HEADCOUNT = _STUDENTS + "\n" + "\nUNION ALL ".join(
+    f"""SELECT academic_period AS term, '{d}' AS column_name, {d} AS category,
+  count(*) AS n_records, count(DISTINCT student_id) AS n_students FROM k GROUP BY academic_period, {d}""" for d in DIMENSIONS)
+
+COHORT_RETENTION = f"""{_STUDENTS}, p AS (
+  SELECT DISTINCT student_id, position, min(position) OVER (PARTITION BY student_id) AS cohort FROM e
+), c AS (SELECT cohort, count(DISTINCT student_id) AS n_cohort FROM p GROUP BY cohort)
+SELECT *, n_enrolled / n_cohort AS share FROM (
+  SELECT a.term AS cohort_term, b.term, n_cohort,
+    (SELECT count(*) FROM p WHERE p.cohort = c.cohort AND p.position = b.position) AS n_enrolled
+  FROM c JOIN terms a ON a.position = cohort JOIN terms b ON b.position >= cohort
+  WHERE b.position IN (SELECT position FROM p))"""
+
+MAJOR_FLOWS = f"""{_STUDENTS}, t AS (
+  SELECT student_id, position, lead(position) OVER (PARTITION BY student_id ORDER BY position) AS next
+  FROM (SELECT DISTINCT student_id, position FROM e)
+), f AS (
+  SELECT a.major AS from_major, b.major AS to_major, count(*) AS n_steps
+  FROM t JOIN e a USING (student_id, position) JOIN e b ON b.student_id = t.student_id AND b.position = t.next
+  GROUP BY 1, 2
+)
+SELECT *, n_steps / sum(n_steps) OVER (PARTITION BY from_major) AS share FROM f"""
+
+TERM_OVER_TERM_CHANGE = f"""{_STUDENTS}, long AS (
+  {" UNION ALL ".join(f"SELECT academic_period AS term, '{d}' AS column_name, {d} AS category FROM k" for d in DIMENSIONS[1:])}
+), present AS (
+  SELECT term, position, (SELECT max_by(p.term, p.position) FROM terms p
+    WHERE p.position < terms.position AND p.term IN (SELECT academic_period FROM k)
+      AND right(p.term, 2) IN ('10', '20', '30')) AS previous_term
+  FROM terms WHERE term IN (SELECT academic_period FROM k)
+), n AS (SELECT term, column_name, category, count(*) AS n FROM long GROUP BY ALL)
+SELECT l.column_name, l.category, p.term, coalesce(n.n, 0) AS n, previous_term,
+  CASE WHEN previous_term IS NOT NULL THEN coalesce(n.n, 0) - coalesce(m.n, 0) END AS change
+FROM (SELECT DISTINCT column_name, category FROM long) l CROSS JOIN present p
+LEFT JOIN n ON (n.term, n.column_name, n.category) = (p.term, l.column_name, l.category)
+LEFT JOIN n m ON (m.term, m.column_name, m.category) = (previous_term, l.column_name, l.category)"""
+
+
+def _association(r: str, c: str) -> str:
+    return f"""SELECT '{r}' AS row_dimension, '{c}' AS col_dimension, any_value(t) AS n_records,
+  count(DISTINCT a) AS n_rows, count(DISTINCT b) AS n_cols, sum((n - e) ** 2 / e) AS chi2,
+  CASE WHEN least(n_rows, n_cols) > 1 THEN sqrt(chi2 / (n_records * (least(n_rows, n_cols) - 1))) END AS cramers_v
+FROM (
+  SELECT a, b, t, coalesce(n, 0) AS n, na * nb / t AS e
+  FROM (SELECT {r} AS a, count(*) AS na FROM k GROUP BY 1) CROSS JOIN (SELECT {c} AS b, count(*) AS nb FROM k GROUP BY 1)
+  CROSS JOIN (SELECT count(*) AS t FROM k)
+  LEFT JOIN (SELECT {r} AS a, {c} AS b, count(*) AS n FROM k GROUP BY 1, 2) USING (a, b))"""
+
+
+DIMENSION_ASSOCIATION = _BASE + "\n" + "\nUNION ALL ".join(
+    _association(r, c) for i, r in enumerate(DIMENSIONS) for c in DIMENSIONS[i + 1:])
+
+CLEAN_RECORDS = f"""SELECT DISTINCT student_id, n.academic_period, calendar_year, {", ".join(f"n.{d}" for d in DIMENSIONS[1:])}, loaded_at
+FROM (SELECT student_id, calendar_year, loaded_at, {_NORM_COLS} FROM enrolment_records) n
+WHERE academic_period IN (SELECT term_code FROM term_calendar)"""
+
+_SHEET_COLS = ", ".join(f"max(value) FILTER (WHERE position = {i}) AS p{i:02d}" for i in range(1, 11))
+SUMMARY_SHEET = f"""{_BASE}, c AS (
+  SELECT column_name, category, count(*) AS n, row_number() OVER (PARTITION BY column_name ORDER BY category) AS position
+  FROM ({_unpivot('k')}) GROUP BY 1, 2
+), t AS (
+  SELECT *, n / sum(n) OVER (PARTITION BY column_name) * 100 AS pct FROM c WHERE position <= 20
+), long AS (
+  SELECT column_name, position, 'Category' AS measure, category AS value FROM t
+  UNION ALL SELECT column_name, position, 'Count', CAST(n AS VARCHAR) FROM t
+  UNION ALL SELECT column_name, position, 'Percentage', printf('%.1f', round_even(pct * 10, 0) / 10) FROM t
+)
+SELECT column_name, measure, {_SHEET_COLS} FROM long GROUP BY 1, 2"""
+
+COLOUR_GROUPED_BARS = f"""{_BASE}, charted AS (
+  SELECT major, row_number() OVER (ORDER BY major) AS position FROM (SELECT DISTINCT major FROM k) QUALIFY position <= 20
+)
+SELECT major AS category, student_type AS colour_group, position, count(*) AS value
+FROM k JOIN charted USING (major) GROUP BY ALL"""
+
+ETHNICITY_PAGE = f"""{_BASE.replace("academic_period <> ''", "academic_period IN ('202410', '202420', '202430')")}, chart AS (
+  SELECT ethnicity, count(*) AS n, row_number() OVER (ORDER BY count(*) DESC, ethnicity) AS position
+  FROM k GROUP BY 1 QUALIFY position <= 20
+)
+SELECT 'chart' AS section, ethnicity AS row_value, '' AS col_value, n, position, n / sum(n) OVER () * 100 AS pct FROM chart
+UNION ALL
+SELECT 'crosstab', gender, age_group, (SELECT count(*) FROM k WHERE k.gender = g.gender AND k.age_group = a.age_group), NULL, NULL
+FROM (SELECT DISTINCT gender FROM k ORDER BY 1 LIMIT 10) g CROSS JOIN (SELECT DISTINCT age_group FROM k ORDER BY 1 LIMIT 10) a
+WHERE (SELECT count(DISTINCT gender) * count(DISTINCT age_group) FROM k) <= 1000"""

@@ -125,6 +125,22 @@ def check_source(spark: SparkSession, path: str,
     return SourceCheck("ok", [], n_rows)
 
 
+def require_source(spark: SparkSession, path: str, columns: Sequence[str]) -> str:
+    """``path``, if it is fit for analysis; raises :class:`SourceError` otherwise.
+
+    The checks of :func:`check_source`, but only one row is looked for, so the
+    cost does not grow with the number of files.
+    """
+    try:
+        df = spark.read.parquet(path)
+        missing = [c for c in columns if c not in df.columns]
+        if not missing and not df.select(*[df[c] for c in columns]).isEmpty():
+            return path
+    except Exception:  # check_source tells what is wrong
+        log.warning("record source %s cannot be read", path, exc_info=True)
+    raise SourceError(check_source(spark, path, columns))
+
+
 def validate_source(spark: SparkSession, path: str,
                     columns: Sequence[str] = DIMENSIONS) -> DataFrame:
     """One-row ``(status, missing_columns, n_rows)`` table for a source."""
@@ -224,3 +240,15 @@ def dataset_profile(df: DataFrame,
             for i, c in enumerate(order) if c in types]
     return (df.agg(F.count(F.lit(1)).alias("total_records"))
             .select(F.inline(F.array(*rows))))
+
+
+def clean_records(df: DataFrame, dims: Sequence[str], terms: DataFrame, term: str) -> DataFrame:
+    """Records with normalised labels, one row for each set of equal ones.
+
+    All columns of ``df``, ``copies`` (records the row stands for) and ``known``
+    (whether its term is a ``term_code`` of ``terms``). Nulls equal nulls.
+    Repeats are combined on the map side, however many there are.
+    """
+    same = normalize_dimensions(df, dims).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+    codes = terms.select(F.col("term_code").alias(term), F.lit(True).alias("known")).distinct()
+    return same.join(codes, term, "left").select(*df.columns, "copies", F.coalesce("known", F.lit(False)).alias("known"))

@@ -76,13 +76,25 @@ def table_root(spark: SparkSession, name: str, source: str) -> str:
     return f"{shared_root(spark)}/catlens/{dataset}/{name}"
 
 
-def last_change(spark: SparkSession, path: str) -> datetime | None:
-    """When a file under ``path`` was last written; no file is opened. None if there is none."""
+def file_state(spark: SparkSession, path: str) -> str:
+    """What tells one state of the files under ``path`` from another.
+
+    It covers every file's name, size and time of change, so it differs after a
+    file was added, replaced or removed, whatever its time. No file is opened,
+    and Spark adds up the list, however long.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    one = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    n, total = files.agg(F.count(F.lit(1)), F.coalesce(F.sum(one), F.lit(0))).first()
+    return hashlib.sha256(f"{n}:{total}".encode()).hexdigest()[:16]
+
+
+def has_version(spark: SparkSession, root: str) -> bool:
+    """Whether a complete version was published under ``root``."""
     try:
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-        return files.agg(F.max("modificationTime")).first()[0]
+        return not spark.read.text(f"{root.rstrip('/')}/{VERSIONS}/*").isEmpty()
     except AnalysisException:
-        return None
+        return False
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

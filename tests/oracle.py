@@ -36,6 +36,13 @@ def _key(row):
                  for x in row)
 
 
+def _same(got, want) -> bool:
+    """Equal values; sums of doubles may differ by the order of their terms."""
+    if isinstance(got, float) and isinstance(want, float):
+        return math.isclose(got, want, rel_tol=1e-12, abs_tol=1e-9)
+    return got == want
+
+
 def compare(spark_df, data_dir: str, sql: str) -> list[str]:
     """Differences between the Spark result and the SQL result, as text."""
     problems = []
@@ -47,7 +54,7 @@ def compare(spark_df, data_dir: str, sql: str) -> list[str]:
     want = sorted((tuple(_norm(v) for v in r) for r in expected), key=_key)
     if len(got) != len(want):
         problems.append(f"{len(got)} rows != {len(want)} rows")
-    mismatched = [(g, w) for g, w in zip(got, want) if g != w]
+    mismatched = [(g, w) for g, w in zip(got, want) if not all(map(_same, g, w))]
     for g, w in mismatched[:5]:
         problems.append(f"got {g} want {w}")
     if mismatched:

@@ -1,12 +1,13 @@
 """Samples depend on the records alone, not on how they are stored."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from catlens.constants import DIMENSIONS
 from catlens.operators import crosstab, sampling
 from catlens.plans import jobs
 from catlens.sources.records import scan_columns
-from catlens.sources.storage import last_change
 
 
 def test_a_sample_does_not_depend_on_files_or_folders(spark, sf_small, tmp_path):
@@ -55,9 +56,30 @@ def test_a_crosstab_with_more_than_10000_columns(spark):
 
 def test_the_count_table_is_read_again(spark, sf_small):
     jobs.count_table(spark, sf_small)
-    root = jobs.storage.table_root(spark, "count_table", sf_small)
-    made = last_change(spark, root)
+    stored = jobs.stored_count_table(spark, sf_small).inputFiles()
+    assert stored == jobs.stored_count_table(spark, sf_small).inputFiles()
     report = jobs.reports_from_count_table(spark, sf_small)
-    assert last_change(spark, root) == made
     assert not any(jobs.RECORDS in x for x in report.inputFiles())
     assert sorted(report.collect()) == sorted(jobs.all_dimension_distributions(spark, sf_small).collect())
+
+
+def test_changed_record_files_are_counted_again(spark, sf_small, tmp_path):
+    folder = tmp_path / f"{jobs.RECORDS}.parquet"
+    spark.read.parquet(jobs.table_path(sf_small, jobs.RECORDS)).limit(600).repartition(3).write.parquet(str(folder))
+    for checksum in folder.glob(".*.crc"):
+        checksum.unlink()
+
+    def check():
+        report = jobs.reports_from_count_table(spark, str(tmp_path)).collect()
+        assert sorted(report) == sorted(jobs.all_dimension_distributions(spark, str(tmp_path)).collect())
+
+    check()
+    first, second, _ = sorted(folder.glob("*.parquet"))
+    content = first.read_bytes()
+    first.unlink()
+    check()
+    (folder / "late.parquet").write_bytes(content)
+    os.utime(folder / "late.parquet", (1, 1))  # older than the stored table
+    check()
+    second.write_bytes(content)
+    check()
