@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catlens.constants import LARGE_SELECTION_ROWS, ROW_ID, SAMPLE_SEED, SAMPLE_SIZE
+from catlens.sources.records import number_copies
+from catlens.sources.storage import materialize
 
 log = logging.getLogger(__name__)
 
@@ -134,3 +136,24 @@ def sample_if_large(df: DataFrame, opt_in: bool = True,
     if plan.sampled:
         log.info("sampled %d of %d rows (seed %d)", n, plan.n_rows, seed)
     return plan.frame
+
+
+def sample_records(df: DataFrame, content: str, n: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED,
+                   threshold: int | None = None) -> DataFrame:
+    """The sample that :func:`plan_sample` draws, taken by hashes of the records.
+
+    ``content`` names a column that is equal for equal records only. Just that
+    column is shuffled: its repeats are numbered, the n smallest draws are picked,
+    and these at most n hashes find their records in a second scan. The records
+    come back without ``content``; all of them if there are no more than
+    ``threshold`` (by default n).
+    """
+    columns = [c for c in df.columns if c != content]
+    copies = materialize(df.groupBy(F.col(content).alias(ROW_ID)).agg(F.count(F.lit(1)).alias("_copies")))
+    plan = plan_sample(number_copies(copies.withColumn(content, F.col(ROW_ID))), n, seed, threshold=threshold)
+    if not plan.sampled:
+        return df.select(*columns)
+    log.info("sampled %d of %d rows (seed %d)", n, plan.n_rows, seed)
+    taken = plan.frame.groupBy(content).agg(F.count(F.lit(1)).cast("int").alias("_taken"))
+    found = df.join(F.broadcast(taken), content).groupBy(content, "_taken").agg(F.first(F.struct(*columns)).alias("_row"))
+    return found.select(F.explode(F.array_repeat("_row", F.col("_taken"))).alias("_row")).select("_row.*")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from catlens.constants import (
     CROSSTAB_AXIS,
     DIMENSIONS,
+    LARGE_SELECTION_ROWS,
     MAJOR,
     MAX_CATEGORIES,
     MAX_CROSSTAB_CELLS,
@@ -419,14 +420,21 @@ def grouped_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- sampling ---------------------------------------------------------------
 
+def _hashed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The selected records with a hash of their stored columns, to sample them by."""
+    raw = spark.read.parquet(record_source(spark, data_dir))
+    hashed = raw.select(*[raw[d] for d in DIMENSIONS], src.content_hash(raw).alias("_content"))
+    return sel.select_all(src.normalize_dimensions(hashed, DIMENSIONS))
+
+
 def sample_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable 10,000-row uniform sample of the selected records."""
-    return _dims(sm.sample_exact(selected(spark, data_dir, with_row_id=True)))
+    return sm.sample_records(_hashed(spark, data_dir), "_content")
 
 
 def sample_if_large(spark: SparkSession, data_dir: str) -> DataFrame:
     """With sampling opted in: a sample above 110,000 selected records, else all."""
-    return _dims(sm.sample_if_large(selected(spark, data_dir, with_row_id=True), opt_in=True))
+    return sm.sample_records(_hashed(spark, data_dir), "_content", threshold=LARGE_SELECTION_ROWS)
 
 
 def sampled_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

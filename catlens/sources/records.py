@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -80,16 +80,26 @@ def scan_columns(spark: SparkSession, path: str,
     df = spark.read.parquet(path)
     if not with_row_id:
         return df.select(*[df[c] for c in columns])
+    repeats = (df.select(*[df[c] for c in columns], content_hash(df).alias(ROW_ID))
+               .groupBy(*columns, ROW_ID).agg(F.count(F.lit(1)).alias("_copies")))
+    return number_copies(repeats)
+
+
+def content_hash(df: DataFrame) -> Column:
+    """A hash of all stored columns of a record, 128 bits as text."""
     stored = [df[c] for c in sorted(df.columns)]
     stored += [c.isNull() for c in stored]
-    content = F.concat_ws(":", *[F.hex(F.xxhash64(F.lit(k), *stored)) for k in (0, 1)])
-    repeats = (df.select(*[df[c] for c in columns], content.alias(ROW_ID))
-               .groupBy(*columns, ROW_ID).agg(F.count(F.lit(1)).alias("_copies")))
+    return F.concat_ws(":", *[F.hex(F.xxhash64(F.lit(k), *stored)) for k in (0, 1)])
+
+
+def number_copies(repeats: DataFrame) -> DataFrame:
+    """A row for each of ``_copies``, whose number becomes part of ``_row_id``."""
+    others = [c for c in repeats.columns if c not in (ROW_ID, "_copies")]
     first = F.explode(F.sequence(F.lit(0), F.col("_copies") - 1, F.lit(COPIES_AT_ONCE)))
     last = F.least(F.col("_first") + COPIES_AT_ONCE, F.col("_copies")) - 1
     return (repeats.select("*", first.alias("_first"))
-            .select(*columns, ROW_ID, F.explode(F.sequence("_first", last)).alias("_copy"))
-            .select(*columns, F.concat_ws(":", ROW_ID, "_copy").alias(ROW_ID)))
+            .select(*others, ROW_ID, F.explode(F.sequence("_first", last)).alias("_copy"))
+            .select(*others, F.concat_ws(":", ROW_ID, "_copy").alias(ROW_ID)))
 
 
 def check_source(spark: SparkSession, path: str,

@@ -82,3 +82,9 @@ def test_sample_of_selected_records_keeps_label_shares(spark, sf_mid):
     k_rows = Counter(map(tuple, k.itertuples(index=False)))
     s_rows = Counter(map(tuple, sample.itertuples(index=False)))
     assert all(k_rows[row] >= n for row, n in s_rows.items())
+
+
+def test_sampling_by_content_draws_the_same_rows(spark, sf_small):
+    old = sm.sample_exact(jobs.selected(spark, sf_small, with_row_id=True), 3000).drop("_row_id")
+    new = sm.sample_records(jobs._hashed(spark, sf_small), "_content", 3000)
+    assert sorted(map(str, new.collect())) == sorted(map(str, old.collect()))
