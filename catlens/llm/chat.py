@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from catlens.sources.storage import materialize
 
+NUMBER = "BIGINT|DOUBLE|FLOAT|DECIMAL"
 #: Parameter kinds and the beginnings of the JSON types that satisfy them.
-KINDS = {"string": "STRING", "integer": "BIGINT", "number": "BIGINT|DOUBLE|FLOAT|DECIMAL", "boolean": "BOOLEAN", "array": "ARRAY", "object": "OBJECT"}
+KINDS = {"string": "STRING", "integer": NUMBER, "number": NUMBER, "boolean": "BOOLEAN", "array": "ARRAY", "object": "OBJECT"}
 
 CALL = ["conv_id", "call_id"]
 
@@ -44,10 +45,14 @@ def _ordered_calls(messages: DataFrame) -> DataFrame:
 def _fault(given: Column, parameters: Column) -> Column:
     """What is wrong with some arguments, or null."""
     def kind_fits(p: Column) -> Column:
-        found = F.schema_of_variant(F.element_at(given, p["parameter"]))
+        value = F.element_at(given, p["parameter"])
+        found = F.schema_of_variant(value)
+        # 5.0 and numbers beyond 64 bits are integers too
+        real = F.try_variant_get(value, "$", "double")
+        whole = F.to_json(value).rlike(r"^-?[0-9]+$") | (found.rlike("^(DOUBLE|FLOAT)") & (real % 1 == 0))
         fits = F.lit(False)
         for kind, types in KINDS.items():
-            fits = fits | ((p["kind"] == kind) & found.rlike(f"^({types})"))
+            fits = fits | ((p["kind"] == kind) & found.rlike(f"^({types})") & (whole if kind == "integer" else F.lit(True)))
         return fits
 
     has = lambda p: F.array_contains(F.map_keys(given), p["parameter"])
