@@ -562,6 +562,12 @@ def view_distribution_batch(spark: SparkSession, data_dir: str) -> DataFrame:
                                     combos=compacted(spark, data_dir, DIMENSIONS))
 
 
+def view_sample_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each saved view answered from a sample, the label whose share is furthest from the exact one."""
+    return views.sample_accuracy(records(spark, data_dir, with_row_id=True), _views(spark, data_dir),
+                                 combos=compacted(spark, data_dir, DIMENSIONS))
+
+
 def view_cross_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The guarded, clipped crosstab of every saved view; refused views are published with their reason."""
     cells, refused = views.cross_batch(records(spark, data_dir, with_row_id=True),

@@ -342,6 +342,37 @@ def distribution_batch(records: DataFrame, views: DataFrame,
                           F.when(F.col("show_percentages"), share).alias("pct"))
 
 
+def sample_accuracy(records: DataFrame, views: DataFrame, dims: Sequence[str] = DIMENSIONS,
+                    threshold: int = LARGE_SELECTION_ROWS, n: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED,
+                    combos: DataFrame | None = None) -> DataFrame:
+    """How far the shares of sampled views are from the exact ones.
+
+    ``(view_id, column_name, n_matched, category, exact_share, sampled_share,
+    max_gap)`` for every view that :func:`distribution_batch` answers from a
+    sample: the label of the charted column whose share of the sample differs
+    most from its share of all matched records. Views with the same selection and
+    column are compared once.
+    """
+    combos = materialize(combination_counts(records, dims) if combos is None else combos.select(*dims, "n"))
+    charted = F.coalesce(F.col("analysis_column"), F.lit(DEFAULT_COLUMN))
+    ok = _ok_views(views, combos, threshold).withColumn("column_name", charted).where(F.col("sampled") & charted.isin(list(dims)))
+    sample, owners = _shared_samples(records, ok, n, seed)
+    owned = ok.join(owners, "view_id")
+    one = ["sel_id", "column_name"]
+    wanted = materialize(owned.groupBy(*one).agg(F.min("view_id").alias("view_id")))
+    facts = (unpivot_dimensions(combos, dims, keep=[TERM, MAJOR, "n"])
+             .groupBy(TERM, MAJOR, "column_name", "category").agg(F.sum("n").alias("n")))
+    exact = match_views(ok.join(wanted.select("view_id"), "view_id"), facts, by=["column_name"]).join(wanted, "view_id")
+    drawn = unpivot_dimensions(sample, dims, keep=["sel_id"]).groupBy(*one, "category").agg(F.count(F.lit(1)).alias("drawn"))
+    every = Window.partitionBy(*one)
+    shares = (exact.join(drawn, [*one, "category"], "left")
+              .withColumn("exact_share", F.col("n") / F.sum("n").over(every))
+              .withColumn("sampled_share", F.coalesce("drawn", F.lit(0)) / F.sum("drawn").over(every)))
+    gap = F.abs(F.col("exact_share") - F.col("sampled_share"))
+    worst = shares.groupBy(*one).agg(F.max(F.struct(gap.alias("max_gap"), "category", "exact_share", "sampled_share")).alias("worst"))
+    return owned.join(worst, one).select("view_id", "column_name", "n_matched", "worst.category", "worst.exact_share", "worst.sampled_share", "worst.max_gap")
+
+
 def cross_batch(records: DataFrame, views: DataFrame,
                 dims: Sequence[str] = DIMENSIONS,
                 axis: int = CROSSTAB_AXIS,

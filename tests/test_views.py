@@ -8,6 +8,7 @@ names and the same axis twice.
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from catlens.constants import DIMENSIONS
 from catlens.operators import sampling as sm
@@ -192,3 +193,21 @@ def test_refused_crosstabs_are_published_with_their_reason(spark, sf_small):
     stored = spark.read.parquet(jobs.storage.current_version(spark, root)).collect()
     assert stored
     assert sorted(stored) == sorted(jobs.view_cross_refusals(spark, sf_small).collect())
+
+
+def test_sample_accuracy_compares_the_samples_that_views_show(spark, sf_small):
+    records, saved = jobs.records(spark, sf_small, with_row_id=True), spark.read.parquet(jobs.table_path(sf_small, jobs.VIEWS))
+    saved = saved.withColumn("use_sampling", F.lit(True)).withColumn("show_percentages", F.lit(True))
+    again = saved.withColumn("view_id", F.col("view_id") + 1_000_000)  # the same selections once more
+    saved = saved.union(again)
+    found = {r.view_id: r for r in vw.sample_accuracy(records, saved, threshold=800, n=300).collect()}
+    shares = [{}, {}]
+    for held, threshold in zip(shares, (10**9, 800), strict=True):
+        for r in vw.distribution_batch(records, saved, limit=10**9, threshold=threshold, n=300).collect():
+            held[r.view_id, r.category] = r.pct / 100
+    large = {r.view_id for r in vw.selection_status(records, saved).collect() if r.n_matched > 800} & {v for v, _ in shares[0]}
+    assert found.keys() == large and large
+    for view, row in found.items():
+        gaps = {c: abs(x - shares[1].get((view, c), 0)) for (v, c), x in shares[0].items() if v == view}
+        assert row.max_gap == pytest.approx(max(gaps.values())) == pytest.approx(gaps[row.category])
+        assert row.exact_share == pytest.approx(shares[0][view, row.category])
