@@ -12,6 +12,7 @@ does not hold, and records without a student, say nothing about a student's path
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from catlens.constants import MAJOR, TERM
 from catlens.operators.calendar import ordered_terms
 from catlens.operators.multi import unpivot_dimensions
+from catlens.sources.storage import materialize
 
 STUDENT = "student_id"
 
@@ -79,3 +81,34 @@ def major_flows(records: DataFrame, calendar: DataFrame, student: str = STUDENT,
              .select("from_major", F.explode("to").alias("to_major"), "n")
              .groupBy("from_major", "to_major").agg(F.sum("n").alias("n_steps")))
     return flows.withColumn("share", F.col("n_steps") / F.sum("n_steps").over(Window.partitionBy("from_major")))
+
+
+def recognisable_students(records: DataFrame, dims: Sequence[str], student: str = STUDENT) -> DataFrame:
+    """For every set of dimensions, how many students share their labels with nobody.
+
+    ``(dimensions, n_combinations, n_single, n_exposed)`` for each non-empty set:
+    its different label combinations, those held by one student only, and the
+    students who hold such a combination. Records without a student are left out.
+
+    A combination belongs to one student if its smallest and largest student are
+    equal. Records are reduced to that pair per full combination first, so the
+    sets are built from different combinations, not from records: one dimension
+    after the other is left out of a copy of what has been counted so far.
+    Students are numbered, as Spark sorts rows to find the smallest text but not
+    the smallest number.
+    """
+    known = records.where(F.col(student).isNotNull()).select(student, *dims)
+    numbers = materialize(known.select(student).distinct().withColumn("low", F.monotonically_increasing_id()))
+    bounds = F.min("low").alias("low"), F.max("high").alias("high")
+    held = known.join(numbers, student).withColumn("high", F.col("low")).groupBy(*dims).agg(*bounds)
+    for d in dims:
+        kept_or_not = F.explode(F.array(F.col(d), F.lit(None))).alias(d)  # labels are never null
+        held = held.select(*[kept_or_not if c == d else c for c in held.columns]).groupBy(*dims).agg(*bounds)
+    chosen = F.concat_ws(",", *[F.when(F.col(d).isNotNull(), F.lit(d)) for d in dims]).alias("dimensions")
+    only = F.when(F.col("low") == F.col("high"), F.col("low"))
+    per_student = held.groupBy(chosen, only.alias("only")).agg(F.count(F.lit(1)).alias("n"))
+    found = per_student.groupBy("dimensions").agg(
+        F.sum("n").alias("n_combinations"), F.sum(F.when(F.col("only").isNotNull(), F.col("n"))).alias("n_single"), F.count("only").alias("n_exposed"))
+    sets = [(",".join(some),) for size in range(1, len(dims) + 1) for some in combinations(dims, size)]
+    every = records.sparkSession.createDataFrame(sets, "dimensions string")
+    return every.join(found, "dimensions", "left").na.fill(0)

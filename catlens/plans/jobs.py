@@ -28,8 +28,10 @@ from catlens.constants import (
 from catlens.functions import labels as lb
 from catlens.operators import calendar as cal
 from catlens.operators import crosstab as xt
+from catlens.operators import extracts as ex
 from catlens.operators import frequency as fq
 from catlens.operators import multi
+from catlens.operators import planning as pl
 from catlens.operators import sampling as sm
 from catlens.operators import selection as sel
 from catlens.operators import series as sr
@@ -45,6 +47,7 @@ RECORDS = "enrolment_records"
 VIEWS = "dashboard_views"
 CALENDAR = "term_calendar"
 
+LOADED_AT = "loaded_at"
 GENDER = "gender"
 AGE_GROUP = "age_group"
 FULL_PART_TIME = "full_part_time"
@@ -568,6 +571,13 @@ def view_sample_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
                                  combos=compacted(spark, data_dir, DIMENSIONS))
 
 
+def view_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each saved view, how far its shares have moved since it was saved."""
+    columns = [*DIMENSIONS, LOADED_AT]
+    raw = src.scan_columns(spark, record_source(spark, data_dir, columns), columns)
+    return views.drift(src.normalize_dimensions(raw, DIMENSIONS), _views(spark, data_dir))
+
+
 def view_cross_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The guarded, clipped crosstab of every saved view; refused views are published with their reason."""
     cells, refused = views.cross_batch(records(spark, data_dir, with_row_id=True),
@@ -650,6 +660,63 @@ def major_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.major_flows(student_records(spark, data_dir, [TERM, MAJOR]), _calendar(spark, data_dir))
 
 
+def disclosure_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every set of dimensions, how many students could be recognised by their labels."""
+    return st.recognisable_students(student_records(spark, data_dir, DIMENSIONS), DIMENSIONS)
+
+
+# -- planning ------------------------------------------------------------------
+
+def enrolment_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students of each major week by week in a term, beside the same week a year before."""
+    columns = [TERM, MAJOR, st.STUDENT, LOADED_AT]
+    raw = src.scan_columns(spark, record_source(spark, data_dir, columns), columns)
+    return pl.enrolment_pace(sel.select_all(src.normalize_dimensions(raw, [TERM, MAJOR])), _calendar(spark, data_dir))
+
+
+def enrolment_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected records of each major in the coming term, and in past terms beside the actual ones."""
+    counts = selected_counts(spark, data_dir).groupBy(TERM, MAJOR).agg(F.sum("n").alias("n"))
+    return pl.enrolment_forecast(storage.materialize(counts), _calendar(spark, data_dir))
+
+
+# -- monthly extracts ------------------------------------------------------------
+
+def extract_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null, blank, padded, repeated and new values of every monthly extract, per dimension."""
+    return ex.extract_quality(spark.read.parquet(record_source(spark, data_dir, [*DIMENSIONS, LOADED_AT])))
+
+
+def _stored(spark: SparkSession, root: str, like: DataFrame) -> DataFrame:
+    """The current table under ``root``, or no rows of the form of ``like``."""
+    return spark.read.parquet(storage.current_version(spark, root)) if storage.has_version(spark, root) else like.limit(0)
+
+
+def merge_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the stored merged file up to date: the record delivered last for each student and term.
+
+    Only extracts that are new or have changed since the last run are merged into
+    it; the first run merges all there are. Their records without a student or
+    term go to a table of their own. The list of merged extracts is published
+    last, so a run that was stopped is made up for by the next one.
+    """
+    columns = [st.STUDENT, TERM, CALENDAR_YEAR, *[d for d in DIMENSIONS if d != TERM], LOADED_AT]
+    rows = src.normalize_dimensions(src.scan_columns(spark, record_source(spark, data_dir, columns), columns), DIMENSIONS)
+    merged, aside, done = (storage.table_root(spark, name, data_dir) for name in ("merged_records", "unmerged_records", "merged_extracts"))
+    states = storage.materialize(ex.extract_states(rows))  # one row per month
+    earlier = _stored(spark, done, states)
+    waiting = storage.materialize(states.join(earlier, ["load_month", "state"], "left_anti"))
+    if not waiting.isEmpty():
+        month, named = ex.extract_month(LOADED_AT), ex.names_student_and_term()
+        new = rows.withColumn("load_month", month).join(waiting.select("load_month"), "load_month", "left_semi").select(*columns)
+        order = [*[d for d in DIMENSIONS if d != TERM], CALENDAR_YEAR]
+        kept_aside = _stored(spark, aside, rows).withColumn("load_month", month).join(waiting, "load_month", "left_anti").select(*columns)
+        storage.publish(ex.latest_records(_stored(spark, merged, rows).unionByName(new.where(named)), order), merged)
+        storage.publish(kept_aside.unionByName(new.where(~named)), aside)
+        storage.publish(earlier.join(waiting, "load_month", "left_anti").unionByName(waiting), done)
+    return spark.read.parquet(storage.current_version(spark, merged))
+
+
 # -- the dashboard page --------------------------------------------------------
 
 def dashboard_page(spark: SparkSession, data_dir: str, settings: PageSettings = PageSettings()) -> DataFrame:

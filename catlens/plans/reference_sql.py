@@ -548,3 +548,70 @@ UNION ALL
 SELECT 'crosstab', gender, age_group, (SELECT count(*) FROM k WHERE k.gender = g.gender AND k.age_group = a.age_group), NULL, NULL
 FROM (SELECT DISTINCT gender FROM k ORDER BY 1 LIMIT 10) g CROSS JOIN (SELECT DISTINCT age_group FROM k ORDER BY 1 LIMIT 10) a
 WHERE (SELECT count(DISTINCT gender) * count(DISTINCT age_group) FROM k) <= 1000"""
+
+
+_LOADED = f"""WITH k AS (
+  SELECT student_id, loaded_at, {_NORM_COLS} FROM enrolment_records
+  WHERE {_label('academic_period')} <> '' AND {_label('major')} <> ''
+)"""
+
+DISCLOSURE_CHECK = f"""{_LOADED}, g AS (
+  SELECT concat_ws(',', {", ".join(f"CASE WHEN grouping({d}) = 0 THEN '{d}' END" for d in DIMENSIONS)}) AS dimensions,
+    count(DISTINCT student_id) AS students, min(student_id) AS student
+  FROM k WHERE student_id IS NOT NULL GROUP BY CUBE ({_DIMS})
+)
+SELECT dimensions, count(*) AS n_combinations, count(*) FILTER (WHERE students = 1) AS n_single,
+  count(DISTINCT student) FILTER (WHERE students = 1) AS n_exposed
+FROM g WHERE dimensions <> '' GROUP BY 1"""
+
+ENROLMENT_PACE = f"""{_LOADED}, c AS (
+  SELECT t.*, b.term_code AS year_before, b.starts_on AS started_before FROM term_calendar t
+  LEFT JOIN term_calendar b ON CAST(left(b.term_code, 4) AS INT) = CAST(left(t.term_code, 4) AS INT) - 1 AND b.term_code[5:] = t.term_code[5:]
+), s AS (
+  SELECT academic_period AS term, major, student_id, min(loaded_at) AS first FROM k WHERE student_id IS NOT NULL GROUP BY ALL
+), m AS (
+  SELECT term, major FROM s UNION SELECT c.term_code, s.major FROM c JOIN s ON s.term = c.year_before
+), w AS (
+  SELECT m.term, m.major, CAST(unnest(range(0, (ends_on - starts_on) // 7 + 1)) AS INT) AS week, c.* FROM m JOIN c ON c.term_code = m.term
+  WHERE m.term IN (SELECT term FROM s)
+)
+SELECT w.term, w.major, week, count(*) FILTER (WHERE s.term = w.term AND first < w.starts_on + INTERVAL 7 DAY * (week + 1)) AS n_students,
+  year_before, CASE WHEN year_before IS NOT NULL THEN
+    count(*) FILTER (WHERE s.term = year_before AND first < w.started_before + INTERVAL 7 DAY * (week + 1)) END AS n_year_before
+FROM w LEFT JOIN s ON s.major = w.major AND s.term IN (w.term, w.year_before)
+GROUP BY w.term, w.major, week, year_before"""
+
+_STORED = "\n  UNION ALL ".join(f"""SELECT date_trunc('month', loaded_at)::DATE AS load_month, '{d}' AS column_name,
+    {d} AS value, trim({d}, {_WS}) AS label, repeated FROM numbered""" for d in DIMENSIONS)
+EXTRACT_QUALITY = f"""WITH numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY student_id, calendar_year, loaded_at, {_DIMS}) > 1 AS repeated FROM enrolment_records
+), long AS ({_STORED}
+), first AS (SELECT column_name, label, min(load_month) AS load_month FROM long WHERE label <> '' GROUP BY 1, 2
+), new AS (SELECT load_month, column_name, count(*) AS n FROM first GROUP BY 1, 2)
+SELECT l.load_month, l.column_name, count(*) AS n_records, count(*) FILTER (WHERE repeated) AS n_repeated,
+  count(*) FILTER (WHERE value IS NULL) AS n_null, count(*) FILTER (WHERE label = '') AS n_blank,
+  count(*) FILTER (WHERE label <> '' AND label <> value) AS n_padded, coalesce(any_value(new.n), 0) AS n_new_labels
+FROM long l LEFT JOIN new ON (new.load_month, new.column_name) = (l.load_month, l.column_name) GROUP BY 1, 2"""
+
+# The changes of saved views' shares; which of several equally changed labels is named is open.
+VIEW_GAPS = f"""{_LOADED}, v AS (
+  SELECT view_id, saved_at, terms, majors, coalesce(analysis_column, 'academic_period') AS column_name FROM dashboard_views
+), long AS (
+  SELECT v.view_id, v.column_name, loaded_at <= saved_at AS known,
+    CASE column_name {" ".join(f"WHEN '{d}' THEN n.{d}" for d in DIMENSIONS)} END AS category
+  FROM v JOIN (SELECT loaded_at, {_NORM_COLS} FROM enrolment_records) n
+    ON CASE WHEN terms IS NULL THEN n.academic_period <> '' ELSE list_contains(terms, n.academic_period) END
+    AND CASE WHEN majors IS NULL THEN n.major <> '' ELSE list_contains(majors, n.major) END
+  WHERE column_name IN ({", ".join(f"'{d}'" for d in DIMENSIONS)})
+), c AS (
+  SELECT view_id, column_name, category, count(*) AS n, count(*) FILTER (WHERE known) AS n0 FROM long GROUP BY ALL
+), s AS (SELECT *, sum(n) OVER w AS n_now, sum(n0) OVER w AS n_then FROM c WINDOW w AS (PARTITION BY view_id))
+SELECT view_id, column_name, CAST(n_then AS BIGINT) AS n_then, CAST(n_now AS BIGINT) AS n_now,
+  max(CASE WHEN n_then > 0 THEN abs(n / n_now - n0 / n_then) END) AS max_gap
+FROM s GROUP BY ALL"""
+
+_MERGED_ORDER = ", ".join(f"{c} NULLS FIRST" for c in (*DIMENSIONS[1:], "calendar_year"))
+MERGE_EXTRACTS = f"""SELECT student_id, academic_period, calendar_year, {", ".join(DIMENSIONS[1:])}, loaded_at
+FROM (SELECT student_id, calendar_year, loaded_at, {_NORM_COLS} FROM enrolment_records)
+WHERE student_id IS NOT NULL AND academic_period NOT IN ('', 'None')
+QUALIFY row_number() OVER (PARTITION BY student_id, academic_period ORDER BY loaded_at DESC, {_MERGED_ORDER}) = 1"""

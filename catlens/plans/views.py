@@ -373,6 +373,43 @@ def sample_accuracy(records: DataFrame, views: DataFrame, dims: Sequence[str] =
     return owned.join(worst, one).select("view_id", "column_name", "n_matched", "worst.category", "worst.exact_share", "worst.sampled_share", "worst.max_gap")
 
 
+def _until_saved(loaded_at: str) -> Column:
+    """The first time after a record's load at which some view was saved, or the end of the month.
+
+    A view knew the record exactly if it was saved no earlier than that. There are
+    only as many such times as views and months, so records can be counted by them.
+    """
+    return F.coalesce(F.array_min(F.filter("saved", lambda t: t >= F.col(loaded_at))), F.add_months(F.trunc(loaded_at, "month"), 1).cast("timestamp_ntz"))
+
+
+def drift(records: DataFrame, views: DataFrame, dims: Sequence[str] = DIMENSIONS, loaded_at: str = "loaded_at") -> DataFrame:
+    """How far the shares that a saved view shows have moved since it was saved.
+
+    ``(view_id, column_name, n_then, n_now, category, max_gap)`` for every view
+    whose selection matches records and whose column is one of ``dims``: its
+    records loaded until it was saved, those of today, and the label whose share
+    of them changed most. Nothing is sampled. Label and gap are null where no
+    record had been loaded yet. ``records`` holds labels and load times.
+    """
+    month = F.trunc(F.col(loaded_at), "month").alias("month")
+    saved = views.groupBy(F.trunc("saved_at", "month").alias("month")).agg(F.collect_set("saved_at").alias("saved"))
+    known = records.select(*dims, loaded_at, month).join(saved, "month", "left")
+    combos = materialize(known.groupBy(*dims, _until_saved(loaded_at).alias("until")).agg(F.count(F.lit(1)).alias("n")))
+    charted = F.coalesce(F.col("analysis_column"), F.lit(DEFAULT_COLUMN))
+    sel = parse_views(views).where(~F.col("empty")).withColumn("column_name", charted).where(charted.isin(list(dims)))
+    facts = (unpivot_dimensions(combos, dims, keep=[TERM, MAJOR, "until", "n"])
+             .groupBy(TERM, MAJOR, "column_name", "category", "until").agg(F.sum("n").alias("n")))
+    then = F.sum(F.when(F.col("until") <= F.col("saved_at"), F.col("n")).otherwise(0))
+    counts = (match_views(materialize(sel), facts, by=["column_name"]).join(views.select("view_id", "saved_at"), "view_id")
+              .groupBy("view_id", "category").agg(F.sum("n").alias("now"), then.alias("then")))
+    totals = counts.groupBy("view_id").agg(F.sum("then").alias("n_then"), F.sum("now").alias("n_now"))
+    gap = F.abs(F.col("now") / F.col("n_now") - F.try_divide("then", "n_then"))
+    return (counts.join(totals, "view_id").withColumn("gap", gap).groupBy("view_id", "n_then", "n_now")
+            .agg(F.max_by("category", "gap").alias("category"), F.max("gap").alias("max_gap"))
+            .join(sel.select("view_id", "column_name"), "view_id")
+            .select("view_id", "column_name", "n_then", "n_now", "category", "max_gap"))
+
+
 def cross_batch(records: DataFrame, views: DataFrame,
                 dims: Sequence[str] = DIMENSIONS,
                 axis: int = CROSSTAB_AXIS,
