@@ -15,13 +15,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from catlens.llm.vectors import matrix, of_usual_size, sample
+from catlens.llm.vectors import by_size, matrix, sample
 from catlens.sources.storage import materialize
 
 #: Most vectors, and most queries, compared in one task.
@@ -172,19 +173,9 @@ def _matched(queries: DataFrame, rows: DataFrame, k: int) -> DataFrame:
     return found.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def search(vectors: DataFrame, asked, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding",
-           fitted_on: int = 8192) -> DataFrame:
-    """For each row that satisfies the condition ``asked``, the k nearest other rows found.
-
-    Returns query_id, rank (from 1), vec_id and score, the Euclidean distance of
-    the original vectors in double precision; ties go to the smaller id. Ids are
-    whole numbers and should be unique. Vectors that are null, zero, of unusual
-    length or not finite take no part. A query whose parts hold fewer than k
-    others searches all parts.
-    """
-    rows = vectors.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).cast("long").alias("vec"), F.col(vector_col).alias("vector"), F.coalesce(asked, F.lit(False)).alias("asked"))
-    good = materialize(of_usual_size(rows, "vector"))
+def _searched(good: DataFrame, k: int, fitted_on: int) -> DataFrame:
+    """The k nearest rows found for each row that is ``asked``; all vectors have the same length."""
+    good = materialize(good)
     router = learn(sample(good.select("vector").distinct(), "vector", fitted_on))
     placed = materialize(_placed(good, router, 1))
     queries = good.where("asked")
@@ -195,3 +186,18 @@ def search(vectors: DataFrame, asked, k: int = 10, id_col: str = "vec_id", vecto
         again = _matched(_placed(short, router, router.weights[3].size), placed, k)
         found = found.join(short.select("vec"), F.col("query_id") == F.col("vec"), "left_anti").unionByName(again)
     return found.select("query_id", "rank", "vec_id", "score")
+
+
+def search(vectors: DataFrame, asked, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding",
+           fitted_on: int = 8192) -> DataFrame:
+    """For each row that satisfies the condition ``asked``, the k nearest other rows found.
+
+    Returns query_id, rank (from 1), vec_id and score, the Euclidean distance of
+    the original vectors in double precision; ties go to the smaller id. Ids are
+    whole numbers and should be unique. Only vectors of the same length are
+    compared; those that are null, zero or not finite take no part. A query whose
+    parts hold fewer than k others searches all parts. An empty table gives no rows.
+    """
+    rows = vectors.where(F.col(id_col).isNotNull()).select(
+        F.col(id_col).cast("long").alias("vec"), F.col(vector_col).alias("vector"), F.coalesce(asked, F.lit(False)).alias("asked"))
+    return reduce(DataFrame.union, [_searched(some, k, fitted_on) for some in by_size(rows, "vector")])

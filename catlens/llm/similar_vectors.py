@@ -14,6 +14,7 @@ sample has no part in what is compared: every vector is coded and looked up.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catlens.llm.graph import components
-from catlens.llm.vectors import matrix, of_usual_size, sample
+from catlens.llm.vectors import by_size, matrix, sample
 from catlens.sources.storage import materialize
 
 PIECES = 5
@@ -69,18 +70,9 @@ def _close(pairs: DataFrame, classes: DataFrame, least: float) -> DataFrame:
     return both.select("a", "b", "x", "y").mapInArrow(run, f"a {kind}, b {kind}")
 
 
-def link(vectors: DataFrame, least: float = 0.98, id_col: str = "vec_id", vector_col: str = "embedding",
-         label_col: str = "label", fitted_on: int = 10_000) -> DataFrame:
-    """Link vectors of the same label with a cosine of at least ``least``.
-
-    One row per input row: the id, n_links (other vectors linked directly),
-    component_id (smallest id reachable over links) and kept (id =
-    component_id). Rows without a label, vectors that are null, zero, of unusual
-    length or not finite link with nothing. Ids should be unique.
-    """
-    rows = vectors.select(F.col(id_col).alias("vec"), F.col(label_col).alias("label"), F.col(vector_col).alias("vector"))
-    good = of_usual_size(rows.where("label is not null and vec is not null"), "vector")
-    classes = materialize(good.groupBy("label", "vector").agg(F.min("vec").alias("vec"), F.count(F.lit(1)).alias("n")))
+def _linked(vectors: DataFrame, least: float, fitted_on: int) -> DataFrame:
+    """(label, vector, n_links, component_id) for each different vector of a label; all have the same length."""
+    classes = materialize(vectors.groupBy("label", "vector").agg(F.min("vec").alias("vec"), F.count(F.lit(1)).alias("n")))
     known = sample(classes, "vector", fitted_on)
     if len(known) < 2:
         known = np.eye(2, max(2, known.shape[1]))[:, : known.shape[1]] + 1
@@ -99,9 +91,22 @@ def link(vectors: DataFrame, least: float = 0.98, id_col: str = "vec_id", vector
     size = classes.select("vec", "n")
     both = links.union(links.select("b", "a"))
     linked = both.join(size.toDF("b", "n"), "b").groupBy("a").agg(F.sum("n").alias("others"))
-    found = (classes.join(linked, F.col("vec") == F.col("a"), "left").join(components(links), F.col("vec") == F.col("node"), "left")
-             .select("label", "vector", (F.col("n") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
-                     F.coalesce("component", "vec").alias("component_id")))
+    return (classes.join(linked, F.col("vec") == F.col("a"), "left").join(components(links), F.col("vec") == F.col("node"), "left")
+            .select("label", "vector", (F.col("n") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
+                    F.coalesce("component", "vec").alias("component_id")))
+
+
+def link(vectors: DataFrame, least: float = 0.98, id_col: str = "vec_id", vector_col: str = "embedding",
+         label_col: str = "label", fitted_on: int = 10_000) -> DataFrame:
+    """Link vectors of the same label and length with a cosine of at least ``least``.
+
+    One row per input row: the id, n_links (other vectors linked directly),
+    component_id (smallest id reachable over links) and kept (id =
+    component_id). Rows without a label, and vectors that are null, zero or not
+    finite, link with nothing. An empty table gives no rows. Ids should be unique.
+    """
+    rows = vectors.select(F.col(id_col).alias("vec"), F.col(label_col).alias("label"), F.col(vector_col).alias("vector"))
+    found = reduce(DataFrame.union, [_linked(some, least, fitted_on) for some in by_size(rows.where("label is not null and vec is not null"), "vector")])
     return rows.join(found, ["label", "vector"], "left").select(
         F.col("vec").alias(id_col), F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec").alias("component_id"),
         F.coalesce(F.coalesce("component_id", "vec") == F.col("vec"), F.lit(True)).alias("kept"))

@@ -14,11 +14,14 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def of_usual_size(vectors: DataFrame, column: str) -> DataFrame:
-    """The usable rows whose vector has the most frequent length."""
+def by_size(vectors: DataFrame, column: str) -> list[DataFrame]:
+    """The usable rows, one table for each length of their vectors; one empty table if there are none.
+
+    Only vectors of equal length can be compared. Data from one model have one length.
+    """
     good = vectors.where(usable(F.col(column)))
-    size = good.groupBy(F.size(column).alias("size")).count().orderBy(F.desc("count"), "size").first()
-    return good.where(F.size(column) == (size["size"] if size else 0))
+    sizes = [r[0] for r in good.select(F.size(column)).distinct().orderBy(F.size(column)).collect()]
+    return [good.where(F.size(column) == size) for size in sizes or [0]]
 
 
 def sample(vectors: DataFrame, column: str, most: int) -> np.ndarray:

@@ -134,13 +134,27 @@ def test_links_equal_brute_force(spark):
     x, table = vectors(spark)
     label = np.arange(400) % 200 % 3
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
-    links = ((unit @ unit.T >= 0.98) & (label[:, None] == label)).sum(1) - 1
+    linked = (unit @ unit.T >= 0.98) & (label[:, None] == label)
+    links, component = linked.sum(1) - 1, np.arange(400)
+    while (lower := np.where(linked, component, 400).min(1)).tolist() != component.tolist():
+        component = lower
     rows = {r.vec_id: r for r in similar_vectors.link(table).collect()}
     assert len(rows) == 406
     assert [rows[i].n_links for i in range(400)] == links.tolist()
+    assert [rows[i].component_id for i in range(400)] == component.tolist()
+    assert [rows[i].kept for i in range(400)] == (component == np.arange(400)).tolist()
     assert all(rows[i].n_links == 0 and rows[i].kept for i in range(900, 906))
 
 
+def test_vectors_are_compared_within_each_length(spark):
+    held = [(1, [1.0, 0.0, 0.0]), (2, [1.0, 0.0, 0.0]), (3, [0.0, 1.0, 0.0]), (4, [1.0, 0.0]), (5, [1.0, 0.01]), (5, [1.0, 0.01]), (6, [0.0, 1.0]), (7, [2.0])]
+    table = spark.createDataFrame([(*x, 1, "own") for x in held], "vec_id long, embedding array<double>, label int, vec string")
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in similar_vectors.link(table).collect()) == [
+        (1, 1, 1), (2, 1, 1), (3, 0, 3), (4, 2, 4), (5, 2, 4), (5, 2, 4), (6, 0, 6), (7, 0, 7)]
+    found = nearest.search(table.dropDuplicates(["vec_id"]), F.col("vec_id").isin(1, 4, 7), k=2)
+    assert sorted((r.query_id, r.rank, r.vec_id) for r in found.collect()) == [(1, 1, 2), (1, 2, 3), (4, 1, 5), (4, 2, 6)]
+
+
 def test_neighbours_mostly_equal_brute_force(spark):
     x, table = vectors(spark)
     rows = nearest.search(table, F.col("vec_id") % 20 == 0).collect()
