@@ -5,17 +5,16 @@ major list (null meaning "select all"), the charted column, sort order,
 percentage and sampling toggles, and two crosstab axes.
 
 Evaluating views one by one would rescan the records per view. Instead the
-records are aggregated once into *facts* keyed by ``(academic_period,
-major, ...)``; each view's selection is then matched against the facts by
-equi-joins, split into four cases so no case needs a cross join:
+records are aggregated once into counts per combination of labels. Views are
+then answered in up to four groups, by equi-joins on what they list:
 
-* term list and major list: the view's ``(term, major)`` pairs join the facts;
-* term list, all majors: terms join facts summed over non-empty majors;
-* all terms, major list: majors join facts summed over non-empty terms;
-* all terms, all majors: the view joins facts summed over both.
+* term list and major list: counts per (term, major) pair that some view lists;
+* term list, all majors: counts per listed term, over non-empty majors;
+* all terms, major list: counts per listed major, over non-empty terms;
+* all terms, all majors: counts over both.
 
-The facts grow with the number of distinct label combinations, not with
-the records, so the per-view work does not grow with the table.
+Combinations grow with the distinct labels, not with the records, so the
+per-view work does not grow with the table.
 
 Views that opt in to sampling and match more than the sampling threshold
 are evaluated on a sample instead: the ``n`` matched records with the
@@ -26,11 +25,12 @@ Views with the same selection share one sample.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from catlens.constants import (
     CROSSTAB_AXIS,
@@ -53,6 +53,8 @@ from catlens.sources.storage import materialize
 DEFAULT_COLUMN = DIMENSIONS[0]
 DEFAULT_CROSS = (DIMENSIONS[0], DIMENSIONS[1])
 SAMPLE_BUCKETS = 1024
+#: Entries of views' lists that are sent to every task.
+SMALL_LIST = 100_000
 
 
 def _distinct_list(c: str) -> Column:
@@ -80,63 +82,61 @@ def parse_views(views: DataFrame) -> DataFrame:
         "cross_row", "cross_col")
 
 
-def match_views(sel: DataFrame, facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Sum fact counts over each view's selection.
+def _value_of(dim: Column, dims: Sequence[str]) -> Column:
+    """The value of the dimension named by ``dim`` on each row."""
+    return F.coalesce(*[F.when(dim == d, F.col(d)) for d in dims])
+
+
+def match_views(sel: DataFrame, combos: DataFrame, named: Mapping[str, str] | None = None,
+                dims: Sequence[str] = DIMENSIONS, keep: Sequence[str] = ()) -> DataFrame:
+    """Sum counts over each view's selection.
+
+    ``sel`` has one row per view: ``view_id``, ``t_all``, ``m_all``, ``terms``,
+    ``majors``, and columns that name one of ``dims`` each. ``named`` maps these
+    to the columns that hold the label of that dimension in the result:
+    ``(view_id, *keep, *labels, n)``. ``combos`` has ``dims``, ``keep`` and ``n``;
+    all cases read it, so it should be stored.
 
-    ``sel`` has one row per view: ``view_id``, ``t_all``, ``m_all``,
-    ``terms``, ``majors`` and the ``by`` columns; ``facts`` has ``TERM``,
-    ``MAJOR``, the ``by`` columns, any group columns and ``n``. Returns
-    ``(view_id, *group, n)`` where facts match the view's selection and its
-    ``by`` values. The facts are materialised once, since all four cases
-    read them, and a case without views is not planned at all.
+    Every case first joins the combinations with what its views ask of them, so
+    nothing is counted that no view shows, and sums them per label before any view
+    is looked at. What views ask goes to every task while their lists hold at most
+    :data:`SMALL_LIST` entries; Spark shuffles longer ones. A case without views is
+    not planned.
     """
-    by = list(by)
-    group = [c for c in facts.columns if c not in (TERM, MAJOR, "n", *by)]
-    facts = materialize(facts)
-    total = F.sum("n").alias("n")
-    vt = (sel.where(~F.col("t_all"))
-          .select("view_id", *by, F.explode("terms").alias(TERM))
-          .where(F.col(TERM).isNotNull()))
-    vm = (sel.where(~F.col("m_all"))
-          .select("view_id", F.explode("majors").alias(MAJOR))
-          .where(F.col(MAJOR).isNotNull()))
-    some_terms = F.col(TERM) != ""
-    some_majors = F.col(MAJOR) != ""
-
-    cases = sel.agg(*[F.count_if(cond).alias(name) for name, cond in (
-        ("both", ~F.col("t_all") & ~F.col("m_all")),
-        ("terms_only", ~F.col("t_all") & F.col("m_all")),
-        ("majors_only", F.col("t_all") & ~F.col("m_all")),
-        ("neither", F.col("t_all") & F.col("m_all")))]).first()
+    by, group = list(named or ()), [*keep, *(named or {}).values()]
+    n_terms, n_majors = (F.when(every, 1).otherwise(F.size(listed)).cast("long") for every, listed in (
+        (F.col("t_all"), "terms"), (F.col("m_all"), "majors")))
+    lists = {(r["t_all"], r["m_all"]): r["entries"] for r in
+             sel.groupBy("t_all", "m_all").agg(F.sum(n_terms * n_majors).alias("entries")).collect()}
     parts = []
-    if cases["both"]:
-        parts.append(vt.join(vm, "view_id").join(facts, [TERM, MAJOR, *by]))
-    if cases["terms_only"]:
-        parts.append(vt.join(sel.where(F.col("m_all")).select("view_id"), "view_id")
-                     .join(facts.where(some_majors).groupBy(TERM, *by, *group).agg(total),
-                           [TERM, *by]))
-    if cases["majors_only"]:
-        parts.append(vm.join(sel.where(F.col("t_all")).select("view_id", *by), "view_id")
-                     .join(facts.where(some_terms).groupBy(MAJOR, *by, *group).agg(total),
-                           [MAJOR, *by]))
-    if cases["neither"]:
-        all_sel = sel.where(F.col("t_all") & F.col("m_all")).select("view_id", *by)
-        everything = facts.where(some_terms & some_majors)
-        if by:
-            parts.append(all_sel.join(everything.groupBy(*by, *group).agg(total), by))
-        elif not group:
-            parts.append(all_sel.withColumn("n", everything.agg(F.sum("n")).scalar()))
+    for (t_all, m_all), entries in lists.items():
+        views = sel.where((F.col("t_all") == t_all) & (F.col("m_all") == m_all))
+        wanted, rows, labels = views.select("view_id", *by), combos, []
+        for label, listed, every in ((TERM, "terms", t_all), (MAJOR, "majors", m_all)):
+            if every:
+                rows = rows.where(F.col(label) != "")
+            else:
+                labels.append(label)
+                wanted = wanted.join(views.select("view_id", F.explode(listed).alias(label)), "view_id")
+        asked = wanted.select(*labels, *by).distinct()
+        if labels:
+            rows = rows.join(F.broadcast(asked) if entries <= SMALL_LIST else asked, labels)
+        elif by:  # at most as many as there are dimensions, or pairs of them
+            rows = rows.select("*", F.inline(F.array(*[F.struct(*[F.lit(r[c]).alias(c) for c in by]) for r in asked.collect()])))
         else:
-            raise ValueError("grouped facts need at least one 'by' column")
-    cols = ["view_id", *group, "n"]
+            parts.append(wanted.withColumn("n", rows.agg(F.sum("n")).scalar()))
+            continue
+        shown = [_value_of(F.col(c), dims).alias(label) for c, label in (named or {}).items()]
+        counts = (rows.select(*[F.col(c).alias(f"of_{c}") for c in labels], *by, *keep, *shown, "n")
+                  .groupBy(*[f"of_{c}" for c in labels], *by, *group).agg(F.sum("n").alias("n")))
+        wanted = wanted.withColumnsRenamed({c: f"of_{c}" for c in labels})
+        parts.append(wanted.join(counts, [*[f"of_{c}" for c in labels], *by]).select("view_id", *group, "n"))
     if not parts:
-        fields = ([sel.schema["view_id"]] + [facts.schema[g] for g in group]
-                  + [StructField("n", LongType())])
-        return facts.sparkSession.createDataFrame([], StructType(fields))
-    out = parts[0].select(*cols)
-    for p in parts[1:]:
-        out = out.unionByName(p.select(*cols))
-    return out.groupBy("view_id", *group).agg(F.sum("n").cast("long").alias("n"))
+        fields = [sel.schema["view_id"], *[combos.schema[c] for c in keep],
+                  *[StructField(c, StringType()) for c in group[len(keep):]], StructField("n", LongType())]
+        return combos.sparkSession.createDataFrame([], StructType(fields))
+    return (reduce(DataFrame.unionByName, parts)
+            .groupBy("view_id", *group).agg(F.sum("n").cast("long").alias("n")))
 
 
 def combination_counts(records: DataFrame, dims: Sequence[str] = DIMENSIONS,
@@ -161,7 +161,7 @@ def selection_status(records: DataFrame, views: DataFrame,
     """
     sel = parse_views(views)
     source = records.select(TERM, MAJOR).withColumn("n", F.lit(1)) if combos is None else combos
-    pairs = source.groupBy(TERM, MAJOR).agg(F.sum("n").alias("n"))
+    pairs = materialize(source.groupBy(TERM, MAJOR).agg(F.sum("n").alias("n")))
     matched = match_views(sel.where(~F.col("empty")), pairs)
     return (sel.select("view_id", "empty")
             .join(matched, "view_id", "left")
@@ -182,11 +182,6 @@ def _ok_views(views: DataFrame, combos: DataFrame, threshold: int) -> DataFrame:
         .withColumn("sampled", F.col("use_sampling") & (F.col("n_matched") > threshold)))
 
 
-def _value_of(dim: Column, dims: Sequence[str]) -> Column:
-    """The value of the dimension named by ``dim`` on each row."""
-    return F.element_at(F.create_map(*[x for d in dims for x in (F.lit(d), F.col(d))]), dim)
-
-
 def sample_selections(records: DataFrame, sel: DataFrame, n: int = SAMPLE_SIZE,
                       seed: int = SAMPLE_SEED, buckets: int = SAMPLE_BUCKETS,
                       max_rounds: int = 8) -> DataFrame:
@@ -204,7 +199,8 @@ def sample_selections(records: DataFrame, sel: DataFrame, n: int = SAMPLE_SIZE,
     whose candidates fall short of ``n`` is retried with four times the
     cut; a cut of 1 takes every matched record and so is always complete,
     and the last round uses it. Records above the highest cut
-    any selection needs are filtered out before the joins.
+    any selection needs are filtered out before the joins, and the rest is kept,
+    as all three joins read it.
     """
     key = [ROW_ID]
     rd = (records.withColumn("_u", draw(key, seed))
@@ -221,7 +217,7 @@ def sample_selections(records: DataFrame, sel: DataFrame, n: int = SAMPLE_SIZE,
         if top_bucket is None:
             break
         ranges = pending.select("*", F.explode(F.sequence(F.lit(0), last)).alias("_b"))
-        low = rd.where(F.col("_b") <= F.lit(top_bucket))
+        low = materialize(rd.where(F.col("_b") <= F.lit(top_bucket)))
         by_term = (ranges.where(~F.col("t_all"))
                    .select("sel_id", "_tau", "m_all", "majors", "_b",
                            F.explode("terms").alias(TERM))
@@ -317,10 +313,7 @@ def distribution_batch(records: DataFrame, views: DataFrame,
     ok = (_ok_views(views, combos, threshold)
           .withColumn("column_name", F.coalesce(F.col("analysis_column"), F.lit(DEFAULT_COLUMN)))
           .where(F.col("column_name").isin(list(dims))))
-    facts = (unpivot_dimensions(combos, dims, keep=[TERM, MAJOR, "n"])
-             .groupBy(TERM, MAJOR, "column_name", "category")
-             .agg(F.sum("n").alias("n")))
-    exact = match_views(ok.where(~F.col("sampled")), facts, by=["column_name"])
+    exact = match_views(ok.where(~F.col("sampled")), combos, {"column_name": "category"}, dims)
     sampled_views = ok.where(F.col("sampled"))
     sample, owners = _shared_samples(records, sampled_views, n, seed)
     wanted = sampled_views.select("view_id", "column_name").join(owners, "view_id")
@@ -360,9 +353,7 @@ def sample_accuracy(records: DataFrame, views: DataFrame, dims: Sequence[str] =
     owned = ok.join(owners, "view_id")
     one = ["sel_id", "column_name"]
     wanted = materialize(owned.groupBy(*one).agg(F.min("view_id").alias("view_id")))
-    facts = (unpivot_dimensions(combos, dims, keep=[TERM, MAJOR, "n"])
-             .groupBy(TERM, MAJOR, "column_name", "category").agg(F.sum("n").alias("n")))
-    exact = match_views(ok.join(wanted.select("view_id"), "view_id"), facts, by=["column_name"]).join(wanted, "view_id")
+    exact = match_views(ok.join(wanted.select("view_id"), "view_id"), combos, {"column_name": "category"}, dims).join(wanted, "view_id")
     drawn = unpivot_dimensions(sample, dims, keep=["sel_id"]).groupBy(*one, "category").agg(F.count(F.lit(1)).alias("drawn"))
     every = Window.partitionBy(*one)
     shares = (exact.join(drawn, [*one, "category"], "left")
@@ -397,10 +388,8 @@ def drift(records: DataFrame, views: DataFrame, dims: Sequence[str] = DIMENSIONS
     combos = materialize(known.groupBy(*dims, _until_saved(loaded_at).alias("until")).agg(F.count(F.lit(1)).alias("n")))
     charted = F.coalesce(F.col("analysis_column"), F.lit(DEFAULT_COLUMN))
     sel = parse_views(views).where(~F.col("empty")).withColumn("column_name", charted).where(charted.isin(list(dims)))
-    facts = (unpivot_dimensions(combos, dims, keep=[TERM, MAJOR, "until", "n"])
-             .groupBy(TERM, MAJOR, "column_name", "category", "until").agg(F.sum("n").alias("n")))
     then = F.sum(F.when(F.col("until") <= F.col("saved_at"), F.col("n")).otherwise(0))
-    counts = (match_views(materialize(sel), facts, by=["column_name"]).join(views.select("view_id", "saved_at"), "view_id")
+    counts = (match_views(materialize(sel), combos, {"column_name": "category"}, dims, keep=["until"]).join(views.select("view_id", "saved_at"), "view_id")
               .groupBy("view_id", "category").agg(F.sum("n").alias("now"), then.alias("then")))
     totals = counts.groupBy("view_id").agg(F.sum("then").alias("n_then"), F.sum("now").alias("n_now"))
     gap = F.abs(F.col("now") / F.col("n_now") - F.try_divide("then", "n_then"))
@@ -438,38 +427,8 @@ def cross_batch(records: DataFrame, views: DataFrame,
     ok = ok.withColumn("reason", early)
     usable = ok.where(F.col("reason").isNull())
 
-    # Facts are kept per unordered pair of dimensions; a view asking for
-    # (b, a) reads the facts of (a, b) with the axes swapped.
-    order = F.create_map(*[x for i, d in enumerate(dims) for x in (F.lit(d), F.lit(i))])
-    swapped = order[F.col("row_dimension")] > order[F.col("col_dimension")]
-    exact_views = (usable.where(~F.col("sampled"))
-                   .withColumn("swapped", swapped)
-                   .withColumn("dim_a", F.when(swapped, F.col("col_dimension"))
-                               .otherwise(F.col("row_dimension")))
-                   .withColumn("dim_b", F.when(swapped, F.col("row_dimension"))
-                               .otherwise(F.col("col_dimension"))))
-    used = [(r["dim_a"], r["dim_b"]) for r in
-            exact_views.select("dim_a", "dim_b").distinct().collect()]
-    if used:
-        long = combos.select(TERM, MAJOR, "n", F.inline(F.array(*[
-            F.struct(F.lit(a).alias("dim_a"), F.lit(b).alias("dim_b"),
-                     F.col(a).alias("value_a"), F.col(b).alias("value_b"))
-            for a, b in used])))
-        facts = (long.groupBy(TERM, MAJOR, "dim_a", "dim_b", "value_a", "value_b")
-                 .agg(F.sum("n").alias("n")))
-        by_pair = match_views(
-            exact_views.select("view_id", "t_all", "m_all", "terms", "majors", "dim_a", "dim_b"),
-            facts, by=["dim_a", "dim_b"])
-        exact = (by_pair.join(exact_views.select("view_id", "swapped"), "view_id")
-                 .select("view_id",
-                         F.when(F.col("swapped"), F.col("value_b"))
-                         .otherwise(F.col("value_a")).alias("row_value"),
-                         F.when(F.col("swapped"), F.col("value_a"))
-                         .otherwise(F.col("value_b")).alias("col_value"),
-                         "n"))
-    else:
-        exact = records.sparkSession.createDataFrame(
-            [], "view_id long, row_value string, col_value string, n long")
+    exact = match_views(usable.where(~F.col("sampled")), combos,
+                        {"row_dimension": "row_value", "col_dimension": "col_value"}, dims)
     sampled_views = usable.where(F.col("sampled"))
     sample, owners = _shared_samples(records, sampled_views, n, seed)
     axes = ["row_dimension", "col_dimension"]
