@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from catlens.constants import DIMENSIONS, NULL_LABEL, TERM
 from catlens.functions.labels import normalize_label
-from catlens.operators.multi import unpivot_dimensions
+from catlens.operators.multi import dimension_distributions
 from catlens.operators.students import STUDENT
+from catlens.sources.records import content_numbers
 
 
 def extract_month(loaded_at: str = "loaded_at") -> Column:
@@ -27,26 +28,30 @@ def extract_quality(stored: DataFrame, dims: Sequence[str] = DIMENSIONS, loaded_
     values that are null, blank or padded with whitespace, and labels that no
     earlier extract had. Records without a load time belong to no extract.
 
-    Repeats and stored values are counted with map-side combining; labels are
-    made once for each different value of an extract.
+    Stored values are counted with map-side combining; labels are made once for
+    each different value of an extract. Repeats are found by 128-bit hashes, so no
+    whole record is shuffled.
     """
-    same = (stored.where(F.col(loaded_at).isNotNull()).groupBy(*stored.columns).agg(F.count(F.lit(1)).alias("copies"))
-            .withColumn("load_month", extract_month(loaded_at)))
-    values = (unpivot_dimensions(same, dims, ["load_month", "copies"]).groupBy("load_month", "column_name", "category")
-              .agg(F.sum("copies").alias("n"), F.sum(F.col("copies") - 1).alias("repeated")))
+    delivered = stored.where(F.col(loaded_at).isNotNull()).withColumn("load_month", extract_month(loaded_at))
+    first, second = content_numbers(stored)
+    repeats = (delivered.groupBy("load_month", first.alias("_first"), second.alias("_second")).agg(F.count(F.lit(1)).alias("copies"))
+               .groupBy("load_month").agg(F.sum(F.col("copies") - 1).alias("n_repeated")))
+    values = dimension_distributions(delivered, dims, keep=["load_month"])
     label = normalize_label("category", None)
     padded = F.when((label != "") & (label != F.col("category")), F.col("n")).otherwise(0)
     labels = (values.groupBy("load_month", "column_name", label.alias("label"))
-              .agg(F.sum("n").alias("n"), F.sum("repeated").alias("repeated"), F.sum(padded).alias("padded")))
+              .agg(F.sum("n").alias("n"), F.sum(padded).alias("padded")))
     # at most one row per month in each partition
     new = F.col("load_month") == F.min("load_month").over(Window.partitionBy("column_name", "label"))
 
     def total(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("n")).otherwise(0))
 
-    return labels.withColumn("new", new & (F.col("label") != "")).groupBy("load_month", "column_name").agg(
-        F.sum("n").alias("n_records"), F.sum("repeated").alias("n_repeated"), total(F.col("label").isNull()).alias("n_null"),
+    found = labels.withColumn("new", new & (F.col("label") != "")).groupBy("load_month", "column_name").agg(
+        F.sum("n").alias("n_records"), total(F.col("label").isNull()).alias("n_null"),
         total(F.col("label") == "").alias("n_blank"), F.sum("padded").alias("n_padded"), F.count_if("new").alias("n_new_labels"))
+    return found.join(repeats, "load_month").select(
+        "load_month", "column_name", "n_records", "n_repeated", "n_null", "n_blank", "n_padded", "n_new_labels")
 
 
 def names_student_and_term(student: str = STUDENT, term: str = TERM) -> Column:
@@ -60,13 +65,13 @@ def latest_records(records: DataFrame, order: Sequence[str], student: str = STUD
 
     Among equally late ones the smallest wins, compared by the columns of
     ``order``, nulls first; all columns but the three named ones should be in it. The result does not depend on the order of the rows,
-    and merging it again with any of them changes nothing. Spark combines
-    records of a student and term on the map side.
+    and merging it again with any of them changes nothing. A student has few
+    records in a term, so these are brought together before they are compared.
     """
     others = [c for c in order if c not in (student, term, loaded_at)]
     age = F.expr("timestamp_ntz'9999-01-01'") - F.col(loaded_at)  # smallest for the latest load
     best = F.min(F.struct(F.col(loaded_at).isNull().alias("_undated"), age.alias("_age"), *others, loaded_at)).alias("_best")
-    return records.groupBy(student, term).agg(best).select(*[F.col(c) if c in (student, term) else F.col(f"_best.{c}") for c in records.columns])
+    return records.repartition(student, term).groupBy(student, term).agg(best).select(*[F.col(c) if c in (student, term) else F.col(f"_best.{c}") for c in records.columns])
 
 
 def extract_states(records: DataFrame, loaded_at: str = "loaded_at") -> DataFrame:

@@ -14,12 +14,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catlens.constants import MAJOR, TERM
 from catlens.operators.calendar import ordered_terms
-from catlens.operators.multi import unpivot_dimensions
+from catlens.operators.multi import dimension_distributions
 from catlens.sources.storage import materialize
 
 STUDENT = "student_id"
@@ -30,11 +30,22 @@ def headcount(records: DataFrame, dims: Sequence[str], student: str = STUDENT, t
 
     ``(term, column_name, category, n_records, n_students)``. Students are
     counted exactly; a record without one counts as a record only.
+
+    The different records of a student in a term are brought together once, and only
+    then taken apart into labels, which are counted where they are.
     """
     group = ["term", "column_name", "category"]
-    long = unpivot_dimensions(records.withColumn("term", F.col(term)), dims, ["term", student])
-    per_student = long.groupBy(*group, student).agg(F.count(F.lit(1)).alias("n"))
-    return per_student.groupBy(*group).agg(F.sum("n").cast("long").alias("n_records"), F.count(student).alias("n_students"))
+    named = records.withColumn("term", F.col(term))
+    n_records = dimension_distributions(named, dims, keep=["term"]).withColumnRenamed("n", "n_records")
+    held = (named.where(F.col(student).isNotNull()).select("term", student, F.struct(*dims).alias("labels")).repartition("term", student)
+            .groupBy("term", student).agg(F.collect_set("labels").alias("held")))
+
+    def labels(row: Column) -> Column:
+        return F.array(*[F.struct(F.lit(d).alias("column_name"), row[d].alias("category")) for d in dims])
+
+    each = F.when(F.size("held") == 1, labels(F.col("held")[0])).otherwise(F.array_distinct(F.flatten(F.transform("held", labels))))
+    n_students = held.select("term", F.inline(each)).groupBy(*group).agg(F.count(F.lit(1)).alias("n_students"))
+    return n_records.join(n_students, group, "left").select(*group, "n_records", F.coalesce("n_students", F.lit(0)).alias("n_students"))
 
 
 def _enrolled(records: DataFrame, calendar: DataFrame, student: str, term: str) -> DataFrame:

@@ -1,12 +1,17 @@
 """Intermediate tables stay small while records grow. All rows are invented."""
 
 import datetime
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from catlens.constants import DIMENSIONS
+from catlens.operators.extracts import extract_quality, latest_records
+from catlens.operators.students import headcount, recognisable_students
 from catlens.plans import views
+from catlens.sources.records import clean_records
+from plan import plan_text
 
 START = datetime.datetime(2024, 1, 1)
 
@@ -29,3 +34,12 @@ def test_drift_counts_labels_not_records(spark, many, monkeypatch):
     found = {r.view_id: (r.n_then, r.n_now) for r in views.drift(many, some).collect()}
     assert found == {i: (900 * i + 1, 3000) for i in range(1, 4)}
     assert max(df.count() for df in kept) < 200
+
+
+def shuffles(df):
+    """What each shuffle of the plan deals rows by."""
+    return re.findall(r"hashpartitioning\((.*?), \d+\)", plan_text(df, "simple"))
+
+
+def test_headcount_shuffles_students_not_their_labels(many):
+    assert not any("student_id" in by and "category" in by for by in shuffles(headcount(many, DIMENSIONS)))
