@@ -103,8 +103,9 @@ def recognisable_students(records: DataFrame, dims: Sequence[str], student: str
 
     A combination belongs to one student if its smallest and largest student are
     equal. Records are reduced to that pair per full combination first, so the
-    sets are built from different combinations, not from records: one dimension
-    after the other is left out of a copy of what has been counted so far.
+    sets are built from different combinations, not from records: first some
+    dimensions are left out of copies, then the others. The last copies, by far the
+    most, are told apart by 128-bit hashes of their labels.
     Students are numbered, as Spark sorts rows to find the smallest text but not
     the smallest number.
     """
@@ -112,12 +113,21 @@ def recognisable_students(records: DataFrame, dims: Sequence[str], student: str
     numbers = materialize(known.select(student).distinct().withColumn("low", F.monotonically_increasing_id()))
     bounds = F.min("low").alias("low"), F.max("high").alias("high")
     held = known.join(numbers, student).withColumn("high", F.col("low")).groupBy(*dims).agg(*bounds)
-    for d in dims:
-        kept_or_not = F.explode(F.array(F.col(d), F.lit(None))).alias(d)  # labels are never null
-        held = held.select(*[kept_or_not if c == d else c for c in held.columns]).groupBy(*dims).agg(*bounds)
+
+    def with_copies(held: DataFrame, left_out: Sequence[str]) -> DataFrame:
+        for d in left_out:
+            kept_or_not = F.explode(F.array(F.col(d), F.lit(None))).alias(d)  # labels are never null
+            held = held.select(*[kept_or_not if c == d else c for c in held.columns])
+        return held
+
+    some = len(dims) // 2
+    held = with_copies(held, dims[:some]).groupBy(*dims).agg(*bounds)
     chosen = F.concat_ws(",", *[F.when(F.col(d).isNotNull(), F.lit(d)) for d in dims]).alias("dimensions")
+    numbers_of_labels = [F.xxhash64(F.lit(k), *[F.struct(F.lit(i), F.col(d)) for i, d in enumerate(dims)]).alias(f"_labels{k}") for k in (0, 1)]
+    held = (with_copies(held, dims[some:]).select(chosen, *numbers_of_labels, "low", "high")
+            .groupBy("dimensions", "_labels0", "_labels1").agg(*bounds))
     only = F.when(F.col("low") == F.col("high"), F.col("low"))
-    per_student = held.groupBy(chosen, only.alias("only")).agg(F.count(F.lit(1)).alias("n"))
+    per_student = held.groupBy("dimensions", only.alias("only")).agg(F.count(F.lit(1)).alias("n"))
     found = per_student.groupBy("dimensions").agg(
         F.sum("n").alias("n_combinations"), F.sum(F.when(F.col("only").isNotNull(), F.col("n"))).alias("n_single"), F.count("only").alias("n_exposed"))
     sets = [(",".join(some),) for size in range(1, len(dims) + 1) for some in combinations(dims, size)]

@@ -43,3 +43,7 @@ def shuffles(df):
 
 def test_headcount_shuffles_students_not_their_labels(many):
     assert not any("student_id" in by and "category" in by for by in shuffles(headcount(many, DIMENSIONS)))
+
+
+def test_sets_of_dimensions_take_few_shuffles(many):
+    assert sum("age_group" in by for by in shuffles(recognisable_students(many, DIMENSIONS))) <= 4
