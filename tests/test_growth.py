@@ -41,6 +41,10 @@ def shuffles(df):
     return re.findall(r"hashpartitioning\((.*?), \d+\)", plan_text(df, "simple"))
 
 
+def test_repeats_of_an_extract_are_found_without_shuffling_records(many):
+    assert not any("student_id" in by for by in shuffles(extract_quality(many)))
+
+
 def test_headcount_shuffles_students_not_their_labels(many):
     assert not any("student_id" in by and "category" in by for by in shuffles(headcount(many, DIMENSIONS)))
 
