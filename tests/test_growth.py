@@ -45,6 +45,13 @@ def test_repeats_of_an_extract_are_found_without_shuffling_records(many):
     assert not any("student_id" in by for by in shuffles(extract_quality(many)))
 
 
+def test_records_are_not_grouped_where_they_are_read(spark, many):
+    terms = spark.createDataFrame([("202410",)], "term_code string")
+    found = plan_text(clean_records(many.union(many), DIMENSIONS, terms, "academic_period"), "simple")
+    assert "Aggregate" not in found[found.index("hashpartitioning(_content"):].split("BroadcastExchange")[0]
+    assert clean_records(many.union(many), DIMENSIONS, terms, "academic_period").where("copies = 2 and known").count() == 6000
+
+
 def test_headcount_shuffles_students_not_their_labels(many):
     assert not any("student_id" in by and "category" in by for by in shuffles(headcount(many, DIMENSIONS)))
 
