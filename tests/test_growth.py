@@ -45,6 +45,11 @@ def test_repeats_of_an_extract_are_found_without_shuffling_records(many):
     assert not any("student_id" in by for by in shuffles(extract_quality(many)))
 
 
+def test_latest_records_are_not_sorted_before_they_meet(many):
+    found = plan_text(latest_records(many, DIMENSIONS), "simple")
+    assert "Aggregate" in found and "Aggregate" not in found[found.index("hashpartitioning"):]
+
+
 def test_records_are_not_grouped_where_they_are_read(spark, many):
     terms = spark.createDataFrame([("202410",)], "term_code string")
     found = plan_text(clean_records(many.union(many), DIMENSIONS, terms, "academic_period"), "simple")
