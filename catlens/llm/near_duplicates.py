@@ -303,10 +303,11 @@ def group(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_
     texts = docs.select(F.col(id_col).alias("doc"), text_col).join(met.select("doc").distinct(), "doc")
     sets = materialize(_sets(texts.dropDuplicates(["doc"]), frequency))
     links = materialize(_alike(met.where("doc != leader").select("leader", "doc").distinct(), sets, threshold))
-    links = materialize(links.union(_rest(materialize(_open(met, components(links.toDF("a", "b")))), sets, threshold)))
-    group_of = components(links.toDF("a", "b"))
-    of_class = (classes.select("digest", F.col("doc").alias("class_id")).join(group_of, F.col("class_id") == F.col("node"), "left")
-                .select("digest", "class_id", F.coalesce("component", "class_id").alias("group_id")))
+    linked = components(links.toDF("a", "b"))
+    joined = components(_rest(materialize(_open(met, linked)), sets, threshold).toDF("a", "b")).toDF("part", "whole")  # of components
+    of_class = (classes.select("digest", F.col("doc").alias("class_id")).join(linked, F.col("class_id") == F.col("node"), "left")
+                .withColumn("part", F.coalesce("component", "class_id")).join(joined, "part", "left")
+                .select("digest", "class_id", F.coalesce("whole", "part").alias("group_id")))
     out = signed.select("doc", "digest").join(of_class, "digest", "left").select(
         F.col("doc").alias(id_col), F.coalesce("class_id", "doc").alias("class_id"), F.coalesce("group_id", "doc").alias("group_id"))
     nameless = docs.where(F.col(id_col).isNull()).select(id_col, F.col(id_col).alias("class_id"), F.col(id_col).alias("group_id"))

@@ -61,6 +61,16 @@ def test_large_bucket_is_compared_in_blocks(spark, monkeypatch):
     assert near_duplicates.group(docs.limit(0)).collect() == []
 
 
+def test_linked_texts_are_not_searched_again(spark, monkeypatch):
+    r, seen = np.random.default_rng(4), []
+    bases = [words(r, 100) for _ in range(5)]
+    texts = [" ".join([*base, f"end{k}"]) for base in bases for k in range(6)]  # one link to a leader joins each of them
+    monkeypatch.setattr(near_duplicates, "components", lambda edges: seen.append(edges.count()) or components(edges))
+    found = near_duplicates.group(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {x.doc_id: x.group_id for x in found} == {i: i // 6 * 6 for i in range(30)}
+    assert seen[0] >= 25 and sum(seen[1:]) == 0
+
+
 def test_draws_agree_as_often_as_sets_are_similar():
     r, agreed, similar = np.random.default_rng(2), [], []
     for _ in range(60):
