@@ -2,12 +2,13 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from catlens.constants import DIMENSIONS
 from catlens.operators import crosstab, sampling
 from catlens.plans import jobs
-from catlens.sources.records import scan_columns
+from catlens.sources.records import hashed_columns, scan_columns
 
 
 def test_a_sample_does_not_depend_on_files_or_folders(spark, sf_small, tmp_path):
@@ -83,3 +84,17 @@ def test_changed_record_files_are_counted_again(spark, sf_small, tmp_path):
     check()
     second.write_bytes(content)
     check()
+
+
+@pytest.mark.parametrize("few", [0, 1_000_000])
+def test_low_draws_are_found_without_shuffling_all_records(spark, tmp_path, monkeypatch, few):
+    """Made-up records: 3,000 that occur once, 40 that occur 50 times."""
+    monkeypatch.setattr(sampling, "FEW_HASHES", few)
+    once, often = spark.range(3000), spark.range(3000, 3040).join(spark.range(50).select())
+    rows = once.union(often).select(*[F.concat(F.lit(d), F.col("id") % 7).alias(d) for d in DIMENSIONS], "id")
+    rows.repartition(5).write.parquet(f"{tmp_path}/t")
+    every = scan_columns(spark, f"{tmp_path}/t", DIMENSIONS, with_row_id=True)
+    want = every.where(sampling.draw(["_row_id"], 42) < 0.1)
+    found = sampling.rows_below(hashed_columns(spark, f"{tmp_path}/t"), 0.1)
+    assert sorted(found.select(*want.columns).collect()) == sorted(want.collect())
+    assert want.where("_row_id not like '%:0'").count() > 100
